@@ -15,26 +15,41 @@ from latewatch.functions.columns import sigmoid
 from latewatch.sources.model_store import Node, TreeModel
 
 
-def _tree_expr(nodes: dict[int, Node], node_id: int, depth: int = 0) -> Column:
+def _double_literal(x: float) -> str:
+    """Spark SQL text of a double constant that parses back to exactly `x`."""
+    text = repr(float(x))
+    if text in ("inf", "-inf", "nan"):
+        return f"CAST('{text.replace('inf', 'Infinity').replace('nan', 'NaN')}' AS DOUBLE)"
+    return text if "e" in text else text + "D"
+
+
+def _tree_sql(nodes: dict[int, Node], node_id: int, depth: int = 0) -> str:
     if depth > 64:
         raise ValueError("tree deeper than 64 levels or cyclic")
     n = nodes[node_id]
     if n.feature is None:
-        return F.lit(float(n.leaf_value))
-    value = F.col(n.feature).cast("double")
-    return F.when(value <= F.lit(float(n.threshold)), _tree_expr(nodes, n.left_id, depth + 1)).otherwise(
-        _tree_expr(nodes, n.right_id, depth + 1)
-    )
+        return _double_literal(n.leaf_value)
+    name = n.feature.replace("`", "``")
+    left = _tree_sql(nodes, n.left_id, depth + 1)
+    right = _tree_sql(nodes, n.right_id, depth + 1)
+    return f"CASE WHEN CAST(`{name}` AS DOUBLE) <= {_double_literal(n.threshold)} THEN {left} ELSE {right} END"
+
+
+def margin_sql(model: TreeModel) -> str:
+    """SQL text of the margin: sum over trees (tree 0, the base margin, included)
+    of weight times the leaf reached."""
+    terms = [f"({_double_literal(w)} * {_tree_sql(nodes, 0)})" for _, (w, nodes) in sorted(model.trees.items())]
+    if not terms:
+        return "0.0D"
+    total = terms[0]
+    for t in terms[1:]:
+        total = f"({total} + {t})"
+    return total
 
 
 def margin_expr(model: TreeModel) -> Column:
-    """Sum over trees (tree 0, the base margin, included) of weight times the leaf reached."""
-    total = None
-    for tree_id in sorted(model.trees):
-        weight, nodes = model.trees[tree_id]
-        term = F.lit(float(weight)) * _tree_expr(nodes, 0)
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
+    """The margin as one Column, parsed by Spark from SQL text in a single call."""
+    return F.expr(margin_sql(model))
 
 
 def risk_score_expr(model: TreeModel) -> Column:

@@ -26,9 +26,19 @@ _NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread row-heavy work over all cores when the scan yields fewer splits than
+    the cluster's parallelism (large inputs already have many splits and are left alone)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_body(df: DataFrame, body: str = "body") -> DataFrame:
     """Add `parsed` (one JSON object, no repeated keys, no bare NaN/Infinity)
     and the decoded object in `_body_map` (null when not parsed)."""
+    df = spread_rows(df)
     b = F.col(body)
     m = F.try_variant_get(F.try_parse_json(b), "$", "map<string,variant>")
     parsed = m.isNotNull() & F.coalesce(b.rlike(_JSON_WS_OBJECT), F.lit(False))
@@ -66,19 +76,29 @@ def check_required(df: DataFrame) -> DataFrame:
     return df.withColumn("missing", missing).withColumn("n_missing", F.size("missing"))
 
 
-def _coerce_int(x: Column) -> tuple[Column, Column]:
+def _decoded_field(f: str) -> list[Column]:
+    """Per-field facts computed once per row: variant type, value as double, value as text."""
+    x = _field(f)
+    return [
+        F.schema_of_variant(x).alias(f"_t_{f}"),
+        F.try_variant_get(x, "$", "double").alias(f"_d_{f}"),
+        F.try_variant_get(x, "$", "string").alias(f"_s_{f}"),
+        x.isNull().alias(f"_absent_{f}"),
+        *([F.try_variant_get(x, "$", "bigint").alias(f"_i_{f}")] if f == C.INT_FIELD else []),
+    ]
+
+
+def _coerce_int(f: str) -> tuple[Column, Column]:
     """(value, error) of the integer field under the lax rules."""
-    t = F.schema_of_variant(x)
+    t, as_double, text, absent = F.col(f"_t_{f}"), F.col(f"_d_{f}"), F.col(f"_s_{f}"), F.col(f"_absent_{f}")
     numeric = t.rlike(_NUMERIC_VARIANT)
-    as_double = F.try_variant_get(x, "$", "double")
     whole = is_finite(as_double) & (as_double == F.floor(as_double))
-    text = F.try_variant_get(x, "$", "string")
     text_ok = (t == "STRING") & text.rlike(_INT_TEXT)
-    num_value = F.try_variant_get(x, "$", "bigint")
+    num_value = F.col(f"_i_{f}")
     text_value = text.try_cast("bigint")
     value = F.when(numeric & whole, num_value).when(text_ok, text_value)
     error = (
-        F.when(x.isNull(), F.lit(None))
+        F.when(absent, F.lit(None))
         .when(numeric & ~whole, F.lit(C.INT_FROM_FLOAT))
         .when(numeric & num_value.isNull(), F.lit(C.INT_PARSING))
         .when(numeric, F.lit(None))
@@ -90,19 +110,18 @@ def _coerce_int(x: Column) -> tuple[Column, Column]:
     return value, error
 
 
-def _coerce_double(x: Column) -> tuple[Column, Column]:
+def _coerce_double(f: str) -> tuple[Column, Column]:
     """(value, error) of a double field under the lax rules."""
-    t = F.schema_of_variant(x)
+    t, num_value, absent = F.col(f"_t_{f}"), F.col(f"_d_{f}"), F.col(f"_absent_{f}")
     numeric = t.rlike(_NUMERIC_VARIANT)
-    num_value = F.try_variant_get(x, "$", "double")
-    text = F.regexp_replace(F.try_variant_get(x, "$", "string"), r"^\s+|\s+$", "")
+    text = F.regexp_replace(F.col(f"_s_{f}"), r"^\s+|\s+$", "")
     is_text = t == "STRING"
     non_finite_text = is_text & text.rlike(_NON_FINITE_TEXT)
     decimal_text = is_text & text.rlike(_DECIMAL_TEXT)
     text_value = text.try_cast("double")
     raw = F.when(numeric, num_value).when(decimal_text, text_value)
     error = (
-        F.when(x.isNull(), F.lit(None))
+        F.when(absent, F.lit(None))
         .when(numeric & ~is_finite(num_value), F.lit(C.FINITE_NUMBER))
         .when(numeric, F.lit(None))
         .when(non_finite_text, F.lit(C.FINITE_NUMBER))
@@ -117,17 +136,20 @@ def _coerce_double(x: Column) -> tuple[Column, Column]:
 def coerce_types(df: DataFrame) -> DataFrame:
     """Add the six coerced values (null when absent or in error) and
     `type_errors` ('field:type', contract order)."""
-    out = df
+    decoded = df.select("*", *[c for f in C.FIELDS for c in _decoded_field(f)])
     errs = []
     for f in C.FIELDS:
-        x = _field(f)
-        value, error = _coerce_int(x) if f == C.INT_FIELD else _coerce_double(x)
-        out = out.withColumn(f"_err_{f}", error).withColumn(
-            f, F.when(F.col(f"_err_{f}").isNull(), value).cast("bigint" if f == C.INT_FIELD else "double")
-        )
-        errs.append(f)
+        value, error = _coerce_int(f) if f == C.INT_FIELD else _coerce_double(f)
+        errs.append((f, value, error))
+    with_err = decoded.select("*", *[e.alias(f"_err_{f}") for f, _, e in errs], *[v.alias(f"_val_{f}") for f, v, _ in errs])
+    out = with_err.select(
+        *[c for c in df.columns if c not in C.FIELDS],
+        *[F.when(F.col(f"_err_{f}").isNull(), F.col(f"_val_{f}")).cast("bigint" if f == C.INT_FIELD else "double").alias(f) for f in C.FIELDS],
+        *[f"_err_{f}" for f in C.FIELDS],
+    )
+    out = out.drop(*[c for c in out.columns if c.startswith(("_t_", "_d_", "_s_", "_i_", "_absent_", "_val_"))])
     type_errors = F.array_compact(
-        F.array(*[F.when(F.col(f"_err_{f}").isNotNull(), F.concat(F.lit(f + ":"), F.col(f"_err_{f}"))) for f in errs])
+        F.array(*[F.when(F.col(f"_err_{f}").isNotNull(), F.concat(F.lit(f + ":"), F.col(f"_err_{f}"))) for f in C.FIELDS])
     )
     return out.withColumn("type_errors", type_errors)
 

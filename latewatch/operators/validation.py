@@ -29,6 +29,8 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 def spread_rows(df: DataFrame) -> DataFrame:
     """Spread row-heavy work over all cores when the scan yields fewer splits than
     the cluster's parallelism (large inputs already have many splits and are left alone)."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

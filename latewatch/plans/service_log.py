@@ -248,7 +248,7 @@ def canary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile("latency_ms", [0.5, 0.95]).alias("_p"),
         F.avg("s").alias("mean_score"),
-        F.avg((F.col("dr") == 1).cast("double")).alias("positive_share"),
+        (F.count_if(F.col("dr") == 1) / F.count(F.lit(1))).alias("positive_share"),
     )
     return agg.select("period_start", "role", "revision", "n", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), "mean_score", "positive_share")
 

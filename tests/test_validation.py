@@ -149,3 +149,17 @@ def test_cases(spark, body, expected):
     assert got == sorted(expected, key=lambda e: (e[1] or "", e[0])) or got == expected
     assert row.valid == (not expected)
     assert brute_errors(body) == got
+
+
+def test_parse_matches_python_reencoding(spark, sf001):
+    reqs = read_table(spark, sf001, "order_requests").filter(F.col("path") == "/predict")
+    rows = V.parse_requests(reqs).select("body", "parsed", "keys", "raw").collect()
+    assert any(r.parsed for r in rows)
+    for r in rows:
+        if not r.parsed:
+            assert r.keys is None and r.raw is None
+            assert brute_errors(r.body) == [("json_invalid", None)]
+            continue
+        obj = json.loads(r.body)
+        assert r.keys == sorted(obj)
+        assert dict(r.raw) == {k: json.dumps(v, separators=(",", ":"), ensure_ascii=False) for k, v in obj.items()}

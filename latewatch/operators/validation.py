@@ -19,7 +19,6 @@ from latewatch.functions.columns import is_finite
 # Internal column holding the decoded top-level object.
 BODY_MAP = "_body_map"
 
-_JSON_WS_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
@@ -39,12 +38,18 @@ def spread_rows(df: DataFrame) -> DataFrame:
 
 def decode_body(df: DataFrame, body: str = "body") -> DataFrame:
     """Add `parsed` (one JSON object, no repeated keys, no bare NaN/Infinity)
-    and the decoded object in `_body_map` (null when not parsed)."""
+    and the decoded object in `_body_map` (null when not parsed).
+
+    The body is parsed once per row; the object test looks only at the first
+    and last non-blank characters.
+    """
     df = spread_rows(df)
     b = F.col(body)
-    m = F.try_variant_get(F.try_parse_json(b), "$", "map<string,variant>")
-    parsed = m.isNotNull() & F.coalesce(b.rlike(_JSON_WS_OBJECT), F.lit(False))
-    return df.withColumn("parsed", parsed).withColumn(BODY_MAP, F.when(F.col("parsed"), m))
+    decoded = df.withColumn("_decoded", F.try_variant_get(F.try_parse_json(b), "$", "map<string,variant>"))
+    trimmed = F.trim(b, F.lit(" \t\n\r"))
+    looks_object = F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    out = decoded.withColumn("parsed", F.col("_decoded").isNotNull() & looks_object)
+    return out.withColumn(BODY_MAP, F.when(F.col("parsed"), F.col("_decoded"))).drop("_decoded")
 
 
 def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.operators import orders as O
-from latewatch.session import ensure_utc
+from latewatch.session import prepare_session
 from latewatch.sources import model_store as M
 from latewatch.sources.tables import read_table
 
@@ -17,7 +17,7 @@ ARTIFACT_NOT_STORED = "models/delay-risk/2.0.0/model.bin"
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every purchase-order line (latest change, deletes removed)."""
-    ensure_utc(spark)
+    prepare_session(spark)
     return O.merge_order_changes(read_table(spark, data_dir, "purchase_orders"))
 
 

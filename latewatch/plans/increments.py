@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from latewatch.operators import orders as O
 from latewatch.operators import scoring as S
 from latewatch.plans import common
-from latewatch.session import ensure_utc, job_dir
+from latewatch.session import prepare_session, job_dir
 from latewatch.sources.sinks import SnapshotTable
 from latewatch.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def apply_increment(state: SnapshotTable, scores: SnapshotTable, changes: DataFr
 
 def upsert_order_scores(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Keep a prediction table for models 1.0.0 and 1.1.0 current over two increments of changes."""
-    ensure_utc(spark)
+    prepare_session(spark)
     root = job_dir(spark, "upsert_order_scores")
     changes = read_table(spark, data_dir, "purchase_orders")
     models = [common.model(spark, data_dir, common.ARTIFACT_1_0), common.model(spark, data_dir, common.ARTIFACT_1_1)]

@@ -19,7 +19,7 @@ from latewatch.operators import metrics as MT
 from latewatch.operators import orders as O
 from latewatch.operators import scoring as S
 from latewatch.plans import common
-from latewatch.session import ensure_utc, job_dir, shared_dir
+from latewatch.session import prepare_session, job_dir, shared_dir
 from latewatch.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-line changes that break the contract, with their errors ('field:type')."""
-    ensure_utc(spark)
+    prepare_session(spark)
     _, quarantined = O.quarantine_orders(read_table(spark, data_dir, "purchase_orders"))
     return quarantined
 
@@ -103,8 +103,11 @@ def f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of model 1.0.0 scores per vendor, plus an overall row (vendor_id null)."""
     scored = _labelled_scored(spark, data_dir, common.ARTIFACT_1_0).select("vendor_id", "label", "risk_score")
-    per_vendor = MT.roc_auc(scored, "label", "risk_score", ["vendor_id"])
-    overall = MT.overall_auc(scored, "label", "risk_score").select(
+    counts = MT.score_counts(scored, "label", "risk_score", ["vendor_id"])
+    per_vendor = MT.auc_from_counts(counts, "risk_score", ["vendor_id"])
+    # the overall counts are the vendor counts summed per score: no second pass over the lines
+    all_counts = counts.groupBy("risk_score").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    overall = MT.auc_from_counts(all_counts, "risk_score").select(
         F.lit(None).cast("bigint").alias("vendor_id"), "positives", "negatives", "auc"
     )
     return per_vendor.unionByName(overall)
@@ -206,6 +209,8 @@ def metrics_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _all_model_scores(lines, models).select(
         "artifact_uri", "model_version", F.col("delay_risk").alias("label"), F.col("delay_risk_pred").alias("pred"), "risk_score"
     )
+    # scored once and written to the shared folder; both aggregations read it
+    scored = scored.checkpoint()
     counts = MT.confusion_counts(scored, "label", "pred", ["artifact_uri", "model_version"])
     auc = MT.roc_auc(scored, "label", "risk_score", ["artifact_uri"])
     return counts.join(auc, "artifact_uri", "inner").select(

@@ -15,13 +15,13 @@ from latewatch.functions.columns import utc_date
 from latewatch.operators import scoring as S
 from latewatch.operators import validation as V
 from latewatch.plans import common
-from latewatch.session import ensure_utc, job_dir
+from latewatch.session import prepare_session, job_dir
 from latewatch.sources import model_store as M
 from latewatch.sources.tables import read_table
 
 
 def requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, "order_requests")
 
 
@@ -276,7 +276,7 @@ def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version label each deployed revision stamps: override, else registry version, else 'unknown'."""
-    ensure_utc(spark)
+    prepare_session(spark)
     splits = read_table(spark, data_dir, "traffic_splits")
     registry = M.read_registry(spark, data_dir).select("artifact_uri", F.col("version").alias("_registry_version"))
     latest = splits.groupBy("revision").agg(

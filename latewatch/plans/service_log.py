@@ -24,7 +24,7 @@ from latewatch.functions.columns import (
 from latewatch.operators import deployments as D
 from latewatch.operators.audit import LOG_COLUMNS, json_line
 from latewatch.operators.sequences import with_previous_ts, with_session_start
-from latewatch.session import ensure_utc, job_dir
+from latewatch.session import prepare_session, job_dir
 from latewatch.sources import model_store as M
 from latewatch.sources.sinks import idempotent_append
 from latewatch.sources.tables import read_table, schema_of
@@ -35,7 +35,7 @@ BASELINE_END = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
 
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, "service_log")
 
 

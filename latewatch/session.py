@@ -9,10 +9,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Render and parse timestamps in UTC, as the log and ERP extracts are stored."""
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings the jobs rely on.
+
+    Timestamps are rendered and parsed in UTC, as the log and ERP extracts are
+    stored. Whole-stage code generation is limited to methods HotSpot will
+    JIT-compile (8000 bytes of bytecode, as Spark's documentation advises on
+    HotSpot): a compiled tree ensemble would otherwise run as one huge
+    interpreted method; above the limit Spark compiles each operator on its own.
+    A value set by the user is kept.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535") == "65535":
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -99,6 +99,21 @@ def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MAX_BROADCAST_DISPUTE_KEYS = 5_000_000
+
+
+def _disputed_predictions(preds: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Predictions whose lower-cased request id some dispute names.
+
+    Disputes are far fewer than predictions: their distinct keys are counted
+    and, under the limit, broadcast to filter the log without shuffling it.
+    """
+    keys = disputes.filter(F.col("_key").isNotNull()).select(F.col("_key").alias("_dkey")).distinct()
+    if keys.count() <= MAX_BROADCAST_DISPUTE_KEYS:
+        keys = F.broadcast(keys)
+    return preds.join(keys, preds["_pkey"] == keys["_dkey"], "left_semi")
+
+
 def trace_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dispute, every logged prediction of its request (version, revision, score, time)."""
     preds = predictions(spark, data_dir).select(
@@ -106,7 +121,8 @@ def trace_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("prediction.risk_score").alias("risk_score"), F.col("prediction.delay_risk").alias("delay_risk"),
     )
     d = _disputes(spark, data_dir).select("dispute_id", "_key")
-    joined = d.join(preds, d["_key"] == preds["_pkey"], "left")
+    hits = _disputed_predictions(preds, d)
+    joined = d.join(hits, d["_key"] == hits["_pkey"], "left")
     return joined.select("dispute_id", "request_id", "ts", "model_version", "revision", "risk_score", "delay_risk")
 
 
@@ -173,8 +189,9 @@ def dispute_rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disputes per thousand served predictions for each model version."""
     p = predictions(spark, data_dir)
     served = p.groupBy("model_version").agg(F.countDistinct("request_id").alias("n_predictions"))
-    pairs = p.filter(F.col("request_id").isNotNull()).select(F.lower("request_id").alias("_pkey"), "model_version").distinct()
     d = _disputes(spark, data_dir).filter(F.col("_key").isNotNull()).select("dispute_id", "_key")
+    keyed = p.filter(F.col("request_id").isNotNull()).select(F.lower("request_id").alias("_pkey"), "model_version")
+    pairs = _disputed_predictions(keyed, d).distinct()
     matched = d.join(pairs, d["_key"] == pairs["_pkey"], "inner").select("model_version", "dispute_id").distinct()
     disputed = matched.groupBy("model_version").agg(F.count(F.lit(1)).alias("n_disputed"))
     from latewatch.functions.columns import join_null_safe

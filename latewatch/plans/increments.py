@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from latewatch.operators import orders as O
 from latewatch.operators import scoring as S
 from latewatch.plans import common
-from latewatch.session import prepare_session, job_dir
+from latewatch.session import job_dir, prepare_session, shared_dir
 from latewatch.sources.sinks import SnapshotTable
 from latewatch.sources.tables import read_table
 
@@ -26,19 +26,23 @@ SCORE_COLUMNS = ["po_line_id", "model_version", "risk_score", "delay_risk", "con
 
 
 def apply_increment(state: SnapshotTable, scores: SnapshotTable, changes: DataFrame, models) -> None:
-    """Merge one slice of changes into the state, then rescore the touched lines into `scores`."""
-    current = state.current()
-    latest = O.latest_changes(changes) if current is None else O.merge_into(current, changes)
+    """Merge one slice of changes into the state, then rescore the touched lines into `scores`.
+
+    Only the lines the slice touches are read back from the state (their
+    buckets), merged with the slice and rewritten.
+    """
     touched = changes.select("po_line_id").distinct()
-    new_state = state.merge(latest.join(touched, "po_line_id", "left_semi"))
-    changed = new_state.join(touched, "po_line_id", "left_semi")
-    alive = changed.filter(F.col("change_type") != "D")
+    previous = state.rows_for(touched)
+    latest = O.latest_changes(changes) if previous is None else O.merge_into(previous, changes)
+    latest = latest.checkpoint()
+    state.merge(latest)
+    alive = latest.filter(F.col("change_type") != "D")
     valid = O.valid_lines(alive)
     upserts = None
     for m in models:
         part = S.score(valid, m).select(*SCORE_COLUMNS)
         upserts = part if upserts is None else upserts.unionByName(part)
-    gone = changed.join(valid.select("po_line_id"), "po_line_id", "left_anti").select("po_line_id")
+    gone = latest.join(valid.select("po_line_id"), "po_line_id", "left_anti").select("po_line_id")
     gone_keys = None
     for m in models:
         k = gone.withColumn("model_version", F.lit(m.served_version()))
@@ -49,6 +53,7 @@ def apply_increment(state: SnapshotTable, scores: SnapshotTable, changes: DataFr
 def upsert_order_scores(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Keep a prediction table for models 1.0.0 and 1.1.0 current over two increments of changes."""
     prepare_session(spark)
+    shared_dir(spark)
     root = job_dir(spark, "upsert_order_scores")
     changes = read_table(spark, data_dir, "purchase_orders")
     models = [common.model(spark, data_dir, common.ARTIFACT_1_0), common.model(spark, data_dir, common.ARTIFACT_1_1)]

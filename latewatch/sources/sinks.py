@@ -36,52 +36,101 @@ def idempotent_append(spark: SparkSession, df: DataFrame, path: str, partition_b
 
 
 class SnapshotTable:
-    """A keyed table kept as numbered Parquet snapshots under `root`.
-
-    `merge` writes snapshot k+1 from snapshot k: rows whose key is upserted or
-    deleted are replaced, the rest are copied. A snapshot becomes current only
-    once its `_SUCCESS` marker exists, so a failed merge leaves the previous one.
+    """A keyed table on Parquet, hash-bucketed by key, updated by copy-on-write merges.
+
+    Rows live in `bucket = pmod(xxhash64(keys), buckets)` folders. A merge reads
+    and rewrites only the buckets its keys fall into; the others are carried
+    over by reference. Each merge writes its buckets under a new snapshot folder,
+    then commits a manifest (bucket -> snapshot folder); a merge that fails
+    before its manifest commits leaves the previous version in force, and
+    repeating a merge gives the same rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), int(buckets)
 
-    def _snapshot(self, k: int) -> str:
-        return f"{self.root}/snapshot={k:06d}"
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _versions(self) -> list[int]:
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
+        return jvm, path.getFileSystem(conf)
+
+    def _manifests(self) -> list[int]:
+        jvm, fs = self._fs()
+        mdir = jvm.org.apache.hadoop.fs.Path(self.root + "/_manifest")
+        if not fs.exists(mdir):
             return []
         out = []
-        for st in fs.listStatus(path):
+        for st in fs.listStatus(mdir):
             name = st.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
         return sorted(out)
 
+    def _manifest(self) -> tuple[int, dict[int, str]]:
+        versions = self._manifests()
+        if not versions:
+            return 0, {}
+        v = versions[-1]
+        rows = self.spark.read.json(f"{self.root}/_manifest/v={v:06d}").collect()
+        return v, {int(r.bucket): r.folder for r in rows}
+
+    def _read(self, manifest: dict[int, str], buckets=None) -> DataFrame | None:
+        chosen = sorted(manifest) if buckets is None else sorted(b for b in buckets if b in manifest)
+        paths = [f"{self.root}/{manifest[b]}/_bucket={b}" for b in chosen]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def current(self) -> DataFrame | None:
-        v = self._versions()
-        return self.spark.read.parquet(self._snapshot(v[-1])) if v else None
-
-    def merge(self, upserts: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
-        """Insert or replace `upserts` by key and remove `deleted_keys`; returns the new snapshot."""
-        v = self._versions()
-        nxt = (v[-1] + 1) if v else 1
-        cur = self.current()
-        touched = upserts.select(*self.keys)
+        """All rows of the committed version (None before the first merge)."""
+        return self._read(self._manifest()[1])
+
+    def rows_for(self, keys: DataFrame) -> DataFrame | None:
+        """Committed rows whose key is in `keys`, reading only the buckets those keys fall into."""
+        _, manifest = self._manifest()
+        touched = [r._bucket for r in keys.select(self.bucket_of().alias("_bucket")).distinct().collect()]
+        old = self._read(manifest, touched)
+        return None if old is None else old.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    def merge(self, upserts: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+        """Insert or replace `upserts` by key and remove `deleted_keys`."""
+        version, manifest = self._manifest()
+        touched_keys = upserts.select(*self.keys)
         if deleted_keys is not None:
-            touched = touched.unionByName(deleted_keys.select(*self.keys))
-        if cur is None:
-            merged = upserts
-        else:
-            kept = cur.join(touched.distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(upserts.select(*cur.columns))
-        merged.write.parquet(self._snapshot(nxt))
-        return self.spark.read.parquet(self._snapshot(nxt))
+            touched_keys = touched_keys.unionByName(deleted_keys.select(*self.keys))
+        touched_keys = touched_keys.distinct().withColumn("_bucket", self.bucket_of())
+        # at most `buckets` values: the set of folders this merge rewrites
+        touched = sorted(r._bucket for r in touched_keys.select("_bucket").distinct().collect())
+        old = self._read(manifest, touched)
+        new_rows = upserts.withColumn("_bucket", self.bucket_of())
+        if old is not None:
+            kept = old.withColumn("_bucket", self.bucket_of()).join(touched_keys, [*self.keys, "_bucket"], "left_anti")
+            new_rows = kept.unionByName(new_rows.select(*kept.columns))
+        folder = f"snapshot={version + 1:06d}"
+        # an uncommitted folder of a failed attempt is never referenced, so it may be replaced
+        new_rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        written = self._bucket_folders(f"{self.root}/{folder}")
+        for b in touched:
+            manifest.pop(b, None)
+        manifest.update({b: folder for b in written})
+        entries = [(b, f) for b, f in sorted(manifest.items())]
+        (
+            self.spark.createDataFrame(entries, "bucket int, folder string")
+            .coalesce(1)
+            .write.mode("overwrite")
+            .json(f"{self.root}/_manifest/v={version + 1:06d}")
+        )
+
+    def _bucket_folders(self, path: str) -> set[int]:
+        jvm, fs = self._fs()
+        out = set()
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("_bucket="):
+                out.add(int(name.split("=", 1)[1]))
+        return out
 
 
 def with_event_date(df: DataFrame, ts: str = "ts") -> DataFrame:

@@ -93,4 +93,4 @@ def quarantine_orders(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def normalise_plant(plant: Column) -> Column:
     """Plant code trimmed of white space and upper-cased (null stays null)."""
-    return F.upper(F.regexp_replace(plant, r"^\s+|\s+$", ""))
+    return F.upper(F.trim(plant, F.lit(" \t\n\r\u000b\u000c")))

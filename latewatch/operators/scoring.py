@@ -15,18 +15,25 @@ from latewatch.functions.columns import sigmoid
 from latewatch.sources.model_store import Node, TreeModel
 
 
-def _double_literal(x: float) -> str:
-    """Spark SQL text of a double constant that parses back to exactly `x`."""
+def _double_literal(x: float | None) -> str:
+    """Spark SQL text of a double constant that parses back to exactly `x` (NULL for None)."""
+    if x is None:
+        return "CAST(NULL AS DOUBLE)"
     text = repr(float(x))
     if text in ("inf", "-inf", "nan"):
         return f"CAST('{text.replace('inf', 'Infinity').replace('nan', 'NaN')}' AS DOUBLE)"
     return text if "e" in text else text + "D"
 
 
-def _tree_sql(nodes: dict[int, Node], node_id: int, depth: int = 0) -> str:
+def _tree_sql(nodes: dict[int, Node], node_id: int | None, depth: int = 0) -> str:
+    """SQL of one (sub)tree. A branch that reaches a missing node yields NULL, so a
+    broken tree gives a null score instead of a wrong one; a null threshold
+    compares as unknown and, as in SQL, takes the right branch."""
     if depth > 64:
         raise ValueError("tree deeper than 64 levels or cyclic")
-    n = nodes[node_id]
+    n = nodes.get(node_id) if node_id is not None else None
+    if n is None:
+        return "CAST(NULL AS DOUBLE)"
     if n.feature is None:
         return _double_literal(n.leaf_value)
     name = n.feature.replace("`", "``")

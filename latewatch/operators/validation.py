@@ -20,7 +20,9 @@ from latewatch.functions.columns import is_finite
 BODY_MAP = "_body_map"
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# unambiguous alternatives, so long digit strings cannot make the matcher backtrack
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHITESPACE = " \t\n\r\u000b\u000c"
 _NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -121,7 +123,7 @@ def _coerce_double(f: str) -> tuple[Column, Column]:
     """(value, error) of a double field under the lax rules."""
     t, num_value, absent = F.col(f"_t_{f}"), F.col(f"_d_{f}"), F.col(f"_absent_{f}")
     numeric = t.rlike(_NUMERIC_VARIANT)
-    text = F.regexp_replace(F.col(f"_s_{f}"), r"^\s+|\s+$", "")
+    text = F.trim(F.col(f"_s_{f}"), F.lit(_WHITESPACE))
     is_text = t == "STRING"
     non_finite_text = is_text & text.rlike(_NON_FINITE_TEXT)
     decimal_text = is_text & text.rlike(_DECIMAL_TEXT)

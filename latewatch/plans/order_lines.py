@@ -20,19 +20,38 @@ from latewatch.operators import orders as O
 from latewatch.operators import scoring as S
 from latewatch.plans import common
 from latewatch.session import prepare_session, job_dir, shared_dir
+from latewatch.sources.sinks import SnapshotTable
 from latewatch.sources.tables import read_table
 
 
 def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of each purchase-order line after applying the change extract."""
-    return common.current_lines(spark, data_dir)
+    """Current state of each purchase-order line after applying the change extract.
+
+    The state is written as a keyed table: the latest change of every line is
+    upserted by po_line_id and lines whose latest change is a delete are removed.
+    """
+    prepare_session(spark)
+    shared_dir(spark)
+    latest = O.latest_changes(read_table(spark, data_dir, "purchase_orders")).checkpoint()
+    table = SnapshotTable(spark, job_dir(spark, "merge_order_changes") + "/current_state", ["po_line_id"])
+    deleted = latest.filter(F.col("change_type") == "D").select("po_line_id")
+    table.merge(latest.filter(F.col("change_type") != "D").select(*O.LINE_COLUMNS), deleted)
+    current = table.current()
+    return current.select(*O.LINE_COLUMNS) if current is not None else latest.filter(F.lit(False)).select(*O.LINE_COLUMNS)
+
+
+def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the order-line quarantine to `path` and return it as written."""
+    _, quarantined = O.quarantine_orders(read_table(spark, data_dir, "purchase_orders"))
+    quarantined.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-line changes that break the contract, with their errors ('field:type')."""
+    """Order-line changes that break the contract, with their errors ('field:type');
+    written as the quarantine table."""
     prepare_session(spark)
-    _, quarantined = O.quarantine_orders(read_table(spark, data_dir, "purchase_orders"))
-    return quarantined
+    return write_quarantine(spark, data_dir, job_dir(spark, "quarantine_orders") + "/quarantine")
 
 
 def _scored_lines(spark: SparkSession, data_dir: str, artifact: str, labelled: bool = False) -> DataFrame:
@@ -52,6 +71,7 @@ def batch_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     (partitioned by model_version); returns the table as written."""
     out = job_dir(spark, "batch_score_orders")
     batch_predictions(spark, data_dir).write.partitionBy("model_version").parquet(out + "/predictions")
+    write_quarantine(spark, data_dir, out + "/quarantine")
     return spark.read.parquet(out + "/predictions").select(
         "po_line_id", "vendor_id", "risk_score", "delay_risk", "confidence", "model_version"
     )

@@ -74,9 +74,23 @@ def reject_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.reject_unknown_fields(_parsed(spark, data_dir)).select("header_id", "received_at", "extra", F.col("n_extra").cast("int"))
 
 
+VALIDATED_COLUMNS = ("request_id", "header_id", "received_at", "ingested_at", "client", "body", *C.FIELDS, "errors", "valid")
+
+
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every '/predict' row with `errors`, `valid` and the coerced values."""
-    return V.validation_errors(predict_requests(spark, data_dir))
+    """Every '/predict' row with its assigned request id, `errors`, `valid` and the coerced values.
+
+    Validated once per job and written to the shared folder partitioned by
+    `valid`: the valid part (with coerced values) and the quarantine (with
+    errors) together hold every input row, and later steps read the part they
+    need instead of validating again.
+    """
+    reqs = assign_request_ids_to(requests_table(spark, data_dir).filter(F.col("path") == C.PREDICT_PATH))
+    checked = V.validation_errors(reqs).select(*VALIDATED_COLUMNS)
+    out = job_dir(spark, "validated_requests") + "/requests"
+    checked.write.partitionBy("valid").parquet(out)
+    # partition values come back as text
+    return spark.read.parquet(out).withColumn("valid", F.col("valid").cast("boolean")).select(*VALIDATED_COLUMNS)
 
 
 def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +191,7 @@ def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     event per scored row, and returns one outcome row per '/predict' row.
     """
     m = common.model(spark, data_dir, common.ARTIFACT_1_1, required=False)
-    reqs = assign_request_ids_to(requests_table(spark, data_dir).filter(F.col("path") == C.PREDICT_PATH))
-    scored = score_validated(V.validation_errors(reqs), m)
+    scored = score_validated(validated_requests(spark, data_dir), m)
     out = job_dir(spark, "score_order_requests")
     scored.select(*SCORED_COLUMNS, "request_id", "client", "errors").write.parquet(out + "/outcomes")
     outcomes = spark.read.parquet(out + "/outcomes")
@@ -269,8 +282,7 @@ def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from latewatch.operators.audit import audit_records_of
 
     m = common.model(spark, data_dir, common.ARTIFACT_1_1, required=False)
-    reqs = assign_request_ids_to(requests_table(spark, data_dir).filter(F.col("path") == C.PREDICT_PATH))
-    scored = score_validated(V.validation_errors(reqs), m)
+    scored = score_validated(validated_requests(spark, data_dir), m)
     return audit_records_of(scored.filter(F.col("status") == 200)).drop("event_date")
 
 

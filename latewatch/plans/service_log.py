@@ -95,7 +95,7 @@ def health_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_
 
 def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "disputes").withColumn(
-        "_key", F.lower(F.regexp_replace(F.col("request_id"), r"^\s+|\s+$", ""))
+        "_key", F.lower(F.trim(F.col("request_id"), F.lit(" \t\n\r\u000b\u000c")))
     )
 
 

@@ -20,24 +20,18 @@ from latewatch.operators import orders as O
 from latewatch.operators import scoring as S
 from latewatch.plans import common
 from latewatch.session import prepare_session, job_dir, shared_dir
-from latewatch.sources.sinks import SnapshotTable
 from latewatch.sources.tables import read_table
 
 
 def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of each purchase-order line after applying the change extract.
-
-    The state is written as a keyed table: the latest change of every line is
-    upserted by po_line_id and lines whose latest change is a delete are removed.
-    """
+    """Current state of each purchase-order line after applying the change extract,
+    written as the current-state table (the latest change per po_line_id; lines
+    whose latest change is a delete are absent). `plans.increments` keeps such a
+    table current increment by increment."""
     prepare_session(spark)
-    shared_dir(spark)
-    latest = O.latest_changes(read_table(spark, data_dir, "purchase_orders")).checkpoint()
-    table = SnapshotTable(spark, job_dir(spark, "merge_order_changes") + "/current_state", ["po_line_id"])
-    deleted = latest.filter(F.col("change_type") == "D").select("po_line_id")
-    table.merge(latest.filter(F.col("change_type") != "D").select(*O.LINE_COLUMNS), deleted)
-    current = table.current()
-    return current.select(*O.LINE_COLUMNS) if current is not None else latest.filter(F.lit(False)).select(*O.LINE_COLUMNS)
+    path = job_dir(spark, "merge_order_changes") + "/current_state"
+    common.current_lines(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path).select(*O.LINE_COLUMNS)
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

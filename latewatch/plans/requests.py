@@ -191,7 +191,9 @@ def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     event per scored row, and returns one outcome row per '/predict' row.
     """
     m = common.model(spark, data_dir, common.ARTIFACT_1_1, required=False)
-    scored = score_validated(validated_requests(spark, data_dir), m)
+    # every row is kept (no filter on validity), so validation runs once inside this write
+    reqs = assign_request_ids_to(requests_table(spark, data_dir).filter(F.col("path") == C.PREDICT_PATH))
+    scored = score_validated(V.validation_errors(reqs), m)
     out = job_dir(spark, "score_order_requests")
     scored.select(*SCORED_COLUMNS, "request_id", "client", "errors").write.parquet(out + "/outcomes")
     outcomes = spark.read.parquet(out + "/outcomes")

@@ -46,7 +46,7 @@ class SnapshotTable:
     repeating a merge gives the same rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 16):
         self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), int(buckets)
 
     def bucket_of(self) -> F.Column:
@@ -110,6 +110,8 @@ class SnapshotTable:
             new_rows = kept.unionByName(new_rows.select(*kept.columns))
         folder = f"snapshot={version + 1:06d}"
         # an uncommitted folder of a failed attempt is never referenced, so it may be replaced
+        # one shuffle routes each bucket's rows to one writer: one file per bucket, not per task and bucket
+        new_rows = new_rows.repartition("_bucket")
         new_rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
         written = self._bucket_folders(f"{self.root}/{folder}")
         for b in touched:

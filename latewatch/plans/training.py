@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch import contract as C
-from latewatch.operators import metrics as MT
 from latewatch.operators import synthetic as SY
 from latewatch.operators import training as TR
 from latewatch.operators.split import stratified_split as split_rows
@@ -89,45 +88,13 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("po_line_id", "risk_score")
 
 
-def _evaluate(split: DataFrame, scored: DataFrame) -> DataFrame:
-    counts = split.agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count_if(F.col("part") == "train").alias("n_train"),
-        F.count_if(F.col("part") == "test").alias("n_test"),
-        F.avg((F.col("delay_risk") == 1).cast("double")).alias("positive_share"),
-    )
-    conf = MT.confusion_counts(scored.withColumnRenamed("delay_risk", "pred"), "label", "pred")
-    auc = MT.overall_auc(scored, "label", "risk_score")
-    one = counts.withColumn("_k", F.lit(1)).join(conf.withColumn("_k", F.lit(1)), "_k").join(auc.withColumn("_k", F.lit(1)), "_k")
-    return one.select(
-        "n_total",
-        "n_train",
-        "n_test",
-        "positive_share",
-        MT.accuracy_expr().alias("accuracy"),
-        MT.precision_expr().alias("precision"),
-        MT.recall_expr().alias("recall"),
-        MT.f1_expr().alias("f1_score"),
-        F.coalesce(F.col("auc"), F.lit(0.0)).alias("auc"),
-    )
-
-
 def run_training(spark: SparkSession, data_dir: str, version: str, trained_at: dt.datetime | None = None) -> tuple[DataFrame, str]:
-    """Split, fit, evaluate and store (model + metadata) one training run; returns the metrics row and its folder."""
+    """Split, fit, evaluate and store (model + metadata) one training run on ERP history;
+    returns the metrics row and its folder."""
     shared_dir(spark)
     out = job_dir(spark, "train_on_order_history")
-    split, model, scored = _fit(spark, data_dir, out)
-    metrics = _evaluate(split, scored)
-    metrics.write.parquet(out + "/metrics")
-    metrics = spark.read.parquet(out + "/metrics")
-    m = metrics.first()
-    trained_at = trained_at or dt.datetime.now(dt.timezone.utc)
-    TR.save_model(
-        spark,
-        model,
-        {"version": version, "trained_at": trained_at, "features": list(C.FIELDS), "f1_score": m.f1_score, "auc": m.auc},
-        out + "/artifact",
-    )
+    rows = eligible_lines(spark, data_dir).select("po_line_id", *C.FIELDS, "delay_risk")
+    metrics = TR.train_and_evaluate(spark, rows, "po_line_id", out, version, "delay_risk", 0.2, SEED, trained_at)
     return metrics, out
 
 

@@ -112,3 +112,30 @@ def test_sessions_equal_brute_force(spark):
             want.add((rev, t, start))
             prev = t
     assert got == want
+
+
+def test_synthetic_orders_distributions(spark):
+    from latewatch.operators.synthetic import synthetic_orders
+
+    df = synthetic_orders(spark, 20000, 42)
+    s = df.agg(
+        F.min("order_qty"), F.max("order_qty"), F.avg("vendor_reliability_score"), F.avg("historical_delay_rate"),
+        F.min("lead_time_days"), F.max("lead_time_days"), F.avg("days_until_due"), F.min("inventory_buffer_days"), F.avg("delay_risk"),
+    ).first()
+    assert s[0] >= 10 and s[1] <= 4999
+    assert abs(s[2] - 5 / 7) < 0.01 and abs(s[3] - 2 / 7) < 0.01
+    assert s[4] >= 1.0 and s[5] <= 60.0 and abs(s[6] - 10.0) < 0.15 and s[7] >= 0.0
+    assert 0.72 < s[8] < 0.84
+    again = synthetic_orders(spark, 20000, 42).repartition(5)
+    assert sorted(df.collect()) == sorted(again.collect())
+
+
+def test_train_and_evaluate_on_synthetic_orders(spark, tmp_path):
+    from latewatch.operators.synthetic import synthetic_orders
+    from latewatch.operators.training import load_model, train_and_evaluate
+
+    m = train_and_evaluate(spark, synthetic_orders(spark, 5000, 42), "order_id", str(tmp_path / "run"), "test-1").first()
+    assert (m.n_total, m.n_train, m.n_test) == (5000, 4000, 1000)
+    assert m.auc >= 0.89
+    model, meta = load_model(spark, str(tmp_path / "run" / "artifact"))
+    assert meta["version"] == "test-1" and meta["features"] == list(C.FIELDS)

@@ -15,11 +15,16 @@ from latewatch.functions.random import hash_normal, hash_uniform
 
 
 def clip_features(df: DataFrame, bounds: dict[str, tuple[float, float]] = C.TRAINING_BOUNDS) -> DataFrame:
-    """Move values below/above a bound onto it; null and NaN stay as they are, no row is dropped."""
+    """Move values below/above a bound onto it; null and NaN stay as they are, no row is dropped.
+
+    (Spark orders NaN above every number, so NaN is passed through explicitly.)
+    """
     out = df
     for f, (lo, hi) in bounds.items():
         x = F.col(f)
-        out = out.withColumn(f, F.when(x < F.lit(lo), F.lit(lo)).when(x > F.lit(hi), F.lit(hi)).otherwise(x))
+        out = out.withColumn(
+            f, F.when(F.isnan(x), x).when(x < F.lit(lo), F.lit(lo)).when(x > F.lit(hi), F.lit(hi)).otherwise(x)
+        )
     return out
 
 

@@ -39,8 +39,8 @@ class SnapshotTable:
     """A keyed table on Parquet, hash-bucketed by key, updated by copy-on-write merges.
 
     Rows live in `bucket = pmod(xxhash64(keys), buckets)` folders. A merge reads
-    and rewrites only the buckets its keys fall into; the others are carried
-    over by reference. Each merge writes its buckets under a new snapshot folder,
+    and rewrites only the buckets its keys fall into; the others stay where
+    they are and are listed again. Each merge writes its buckets under a new snapshot folder,
     then commits a manifest (bucket -> snapshot folder); a merge that fails
     before its manifest commits leaves the previous version in force, and
     repeating a merge gives the same rows.
@@ -109,7 +109,7 @@ class SnapshotTable:
             kept = old.withColumn("_bucket", self.bucket_of()).join(touched_keys, [*self.keys, "_bucket"], "left_anti")
             new_rows = kept.unionByName(new_rows.select(*kept.columns))
         folder = f"snapshot={version + 1:06d}"
-        # an uncommitted folder of a failed attempt is never referenced, so it may be replaced
+        # an uncommitted folder of a failed attempt is never listed in a manifest, so it may be replaced
         # one shuffle routes each bucket's rows to one writer: one file per bucket, not per task and bucket
         new_rows = new_rows.repartition("_bucket")
         new_rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/{folder}")

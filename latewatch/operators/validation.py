@@ -222,8 +222,3 @@ def validation_errors(df: DataFrame, body: str = "body") -> DataFrame:
 def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows) of a `validation_errors` result; together they are the input."""
     return validated.filter(F.col("valid")), validated.filter(~F.col("valid"))
-
-
-def drop_internal(df: DataFrame) -> DataFrame:
-    """Remove the decoded body column."""
-    return df.drop(BODY_MAP)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewatch import contract as C
-from latewatch.functions.columns import iso_week_monday, month_start, safe_ratio, score_bin
+from latewatch.functions.columns import iso_week_monday, month_start, score_bin
 from latewatch.functions.random import hash_uniform
 from latewatch.operators import metrics as MT
 from latewatch.operators import orders as O

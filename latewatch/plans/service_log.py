@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from latewatch import contract as C
 from latewatch.functions.columns import (
-    is_finite,
-    safe_ratio,
     score_bin,
     seconds_between,
     utc_date,

@@ -133,9 +133,3 @@ class SnapshotTable:
             if st.isDirectory() and name.startswith("_bucket="):
                 out.add(int(name.split("=", 1)[1]))
         return out
-
-
-def with_event_date(df: DataFrame, ts: str = "ts") -> DataFrame:
-    from latewatch.functions.columns import utc_date
-
-    return df.withColumn("event_date", utc_date(F.col(ts)))

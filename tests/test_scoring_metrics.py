@@ -139,3 +139,14 @@ def test_train_and_evaluate_on_synthetic_orders(spark, tmp_path):
     assert m.auc >= 0.89
     model, meta = load_model(spark, str(tmp_path / "run" / "artifact"))
     assert meta["version"] == "test-1" and meta["features"] == list(C.FIELDS)
+
+
+def test_unknown_artifact_fails_before_reading_rows(spark, sf0001):
+    from latewatch.plans import requests
+    from latewatch.sources.model_store import ModelNotFound
+
+    with pytest.raises(ModelNotFound):
+        requests.resolve_model_metadata(spark, sf0001, artifact="models/delay-risk/9.9.9/model.bin")
+    one = requests.resolve_model_metadata(spark, sf0001, version_override="hotfix", artifact=common.ARTIFACT_1_1).collect()
+    assert len(one) == 1 and one[0].model_version == "hotfix" and one[0].n_trees > 0
+    assert common.model(spark, sf0001, "models/delay-risk/9.9.9/model.bin", required=False) is None

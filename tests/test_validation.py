@@ -163,3 +163,23 @@ def test_parse_matches_python_reencoding(spark, sf001):
         obj = json.loads(r.body)
         assert r.keys == sorted(obj)
         assert dict(r.raw) == {k: json.dumps(v, separators=(",", ":"), ensure_ascii=False) for k, v in obj.items()}
+
+
+def test_step_operators_on_hand_cases(spark):
+    # request bodies made up for the test
+    bodies = [
+        '{"order_qty": null, "Order_Qty": 5, "zeta": 1, "vendor_name": "Łódź", "ärger": true}',
+        '{"order_qty": "-7", "lead_time_days": " 1e1 ", "days_until_due": "", "historical_delay_rate": [1]}',
+    ]
+    df = V.decode_body(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    req = V.check_required(df).select("missing").collect()
+    assert req[0].missing == list(C.FIELDS[1:])
+    assert req[1].missing == ["vendor_reliability_score", "inventory_buffer_days"]
+    extra = V.reject_unknown_fields(df).select("extra").collect()
+    assert extra[0].extra == sorted(["Order_Qty", "zeta", "vendor_name", "ärger"])
+    assert extra[1].extra == []
+    coerced = V.check_ranges(V.coerce_types(df)).select("order_qty", "lead_time_days", "type_errors", "range_errors").collect()
+    assert coerced[0].type_errors == ["order_qty:int_type"]
+    assert coerced[1].order_qty == -7 and coerced[1].lead_time_days == 10.0
+    assert coerced[1].type_errors == ["days_until_due:float_parsing", "historical_delay_rate:float_type"]
+    assert coerced[1].range_errors == ["order_qty:greater_than_equal"]

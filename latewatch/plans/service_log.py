@@ -37,9 +37,20 @@ def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_log")
 
 
+DISTINCT_LOG_SETTING = "latewatch.serviceLog.distinct"
+
+
 def distinct_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows with sink re-deliveries removed (rows equal in every column count once)."""
-    return raw_log(spark, data_dir).dropDuplicates()
+    """Log rows with sink re-deliveries removed (rows equal in every column count once).
+
+    De-duplicating shuffles the whole log. When `data_dir` holds the log as
+    loaded by `ingest_service_log` (already distinct), set the session option
+    `latewatch.serviceLog.distinct=true` and the analyses read it as it is.
+    """
+    log = raw_log(spark, data_dir)
+    if spark.conf.get(DISTINCT_LOG_SETTING, "false").lower() == "true":
+        return log
+    return log.dropDuplicates()
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

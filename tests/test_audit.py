@@ -28,3 +28,14 @@ def test_audit_lines_round_trip(spark, sf001, tmp_path):
     want = service_log.distinct_log(spark, sf001)
     assert lines.count() == want.count()
     assert _bag(back, cols) == _bag(want, cols)
+
+
+def test_distinct_log_setting_skips_deduplication(spark, sf001):
+    raw = service_log.raw_log(spark, sf001).count()
+    deduped = service_log.distinct_log(spark, sf001).count()
+    spark.conf.set(service_log.DISTINCT_LOG_SETTING, "true")
+    try:
+        assert service_log.distinct_log(spark, sf001).count() == raw
+    finally:
+        spark.conf.unset(service_log.DISTINCT_LOG_SETTING)
+    assert deduped < raw

@@ -150,3 +150,15 @@ def test_unknown_artifact_fails_before_reading_rows(spark, sf0001):
     one = requests.resolve_model_metadata(spark, sf0001, version_override="hotfix", artifact=common.ARTIFACT_1_1).collect()
     assert len(one) == 1 and one[0].model_version == "hotfix" and one[0].n_trees > 0
     assert common.model(spark, sf0001, "models/delay-risk/9.9.9/model.bin", required=False) is None
+
+
+def test_canary_share_and_stability(spark, sf001):
+    from latewatch.plans import order_lines
+
+    rows = order_lines.canary_scoring(spark, sf001).collect()
+    n = len(rows)
+    share = sum(r.model_version == "1.2.0" for r in rows) / n
+    assert abs(share - 0.1) <= max(0.01, 4 * math.sqrt(0.09 / n))
+    again = {r.po_line_id: r.model_version for r in order_lines.canary_scoring(spark, sf001).repartition(3).collect()}
+    assert again == {r.po_line_id: r.model_version for r in rows}
+    assert all(r.delay_risk == (1 if r.risk_score >= 0.5 else 0) for r in rows)

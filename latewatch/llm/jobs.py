@@ -7,12 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.llm import decontamination, packing, quality_classifier, quality_rules, secret_scan
+from latewatch.llm import conversations, decontamination, packing, quality_classifier, quality_rules, secret_scan
+from latewatch.llm import repeats, token_counts, warc
 from latewatch.llm import near_duplicates as similar
 from latewatch.llm.store import stored
 from latewatch.sources.tables import read_table
 
 
+def speaker_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each conversation once for each speaker, who is then the assistant."""
+    return conversations.rotate_speakers(read_table(spark, data_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC files, equal payloads once, and read these back."""
+    return warc.archive_pages(read_table(spark, data_dir, "pages"))
+
+
+def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that each line of each document costs."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share four fifths of their word pairs; one of each group is kept."""
     return similar.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
@@ -58,6 +74,13 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_copies(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere too."""
+    found = repeats.repeated_passages(read_table(spark, data_dir, "documents"), least=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], 1024, with_ids=False)

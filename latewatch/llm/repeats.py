@@ -26,6 +26,7 @@ LEAST = 400
 GRAM = 32
 #: Anchors with more different surroundings are compared by counting, not in one task.
 CROWD = 20_000
+HOT_SHARE = 1000
 
 
 def _sliding(x: np.ndarray, width: int, best: np.ufunc, pad: int) -> np.ndarray:
@@ -202,6 +203,20 @@ def _count_crowded(texts: DataFrame, least: int) -> DataFrame:
     )
 
 
+def _with_reach(found: DataFrame, spots: DataFrame, reaches: DataFrame) -> DataFrame:
+    """Give each anchor its reach `r`.
+
+    Surroundings that hold more than one in HOT_SHARE of all repeated anchors, so fewer than
+    HOT_SHARE of them, are sent to every task; their anchors then never meet in one.
+    """
+    reach = reaches.select("gram", "around", F.struct("left", "right").alias("r"))
+    total = spots.agg(F.sum("n")).first()[0] or 0
+    hot = spots.where(F.col("n") * HOT_SHARE > total).select("gram", "around")
+    hot_reach = reach.join(F.broadcast(hot), ["gram", "around"], "left_semi")
+    others = found.join(F.broadcast(hot), ["gram", "around"], "left_anti").join(reach, ["gram", "around"])
+    return found.join(F.broadcast(hot_reach), ["gram", "around"]).unionByName(others)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         out = []
@@ -255,16 +270,17 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, key: str = "doc_id",
         texts.mapInArrow(_cut_surroundings(least), "gram long, around long, contexts long, before binary, after binary"), "surroundings"
     )
     few = texts.where(F.col("contexts") <= CROWD).repartition("gram").sortWithinPartitions("gram")
-    reaches = (
+    found_reaches = (
         few.mapInArrow(_compare(least), "gram long, around long, left int, right int")
         .unionByName(_count_crowded(texts.where(F.col("contexts") > CROWD), least))
         .unionByName(spots.where("n > 1").select("gram", "around", "left", "right"))
         .groupBy("gram", "around")
         .agg(F.max("left").alias("left"), F.max("right").alias("right"))
     )
+    reaches = stored(found_reaches, "reaches")
     span: Column = F.struct((F.col("place") - F.col("r.left")).alias("start"), (F.col("place") + F.col("r.right")).alias("end"))
     spans = (
-        found.select("k1", "k2", "place", "gram", "around").join(reaches.select("gram", "around", F.struct("left", "right").alias("r")), ["gram", "around"])
+        _with_reach(found.select("k1", "k2", "place", "gram", "around"), spots, reaches)
         .groupBy("k1", "k2")
         .agg(F.collect_set(span).alias("spans"))  # no more than a text has anchors
     )

@@ -59,8 +59,8 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def score_bin(score: Column, bins: int = 10) -> Column:
-    """Histogram bin of a score in [0, 1]: floor(bins * score), with `bins` folded into the top bin."""
-    return F.least(F.floor(score * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
+    """Histogram bin of a score in [0, 1]: floor(bins * score), with `bins` folded into the top bin; null stays null."""
+    return F.when(score.isNotNull(), F.least(F.floor(score * F.lit(float(bins))), F.lit(bins - 1)).cast("int"))
 
 
 def sigmoid(x: Column) -> Column:

@@ -3,7 +3,8 @@
 The extract holds one row per change of a line (I, U, D) and exact repeats.
 The current state of a line is its latest change; one aggregate keyed by
 `po_line_id` computes it with map-side partial aggregation, so no line's
-history is ever gathered in one place and no sort of the whole table is needed.
+history is ever gathered in one place. Each column is an aggregate of its own:
+a report that uses a few columns reads and aggregates only these.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ LINE_COLUMNS = (
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """The latest change row of each po_line_id (change_type kept, deletes included)."""
-    cols = [c for c in changes.columns if c not in ("po_line_id",)]
-    latest = changes.groupBy("po_line_id").agg(F.max_by(F.struct(*cols), F.col("updated_at")).alias("_r"))
-    return latest.select("po_line_id", *[F.col("_r")[c].alias(c) for c in cols])
+    """The latest change row of each po_line_id (deletes included).
+
+    All columns compare the same `updated_at` in the same order, so they come from
+    one row also when changes tie.
+    """
+    cols = [c for c in changes.columns if c != "po_line_id"]
+    return changes.groupBy("po_line_id").agg(*[F.max_by(c, "updated_at").alias(c) for c in cols])
 
 
 def merge_order_changes(changes: DataFrame) -> DataFrame:
@@ -32,8 +36,8 @@ def merge_order_changes(changes: DataFrame) -> DataFrame:
 
     Values are copied unchanged (nulls, out-of-bound values, plant text).
     """
-    latest = latest_changes(changes)
-    return latest.filter(F.col("change_type") != "D").select(*LINE_COLUMNS)
+    flagged = changes.select(*LINE_COLUMNS, (F.col("change_type") == "D").alias("_deleted"))
+    return latest_changes(flagged).filter("NOT _deleted").select(*LINE_COLUMNS)
 
 
 def merge_into(state: DataFrame, changes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from latewatch.functions.columns import is_finite
 # Internal column holding the decoded top-level object.
 BODY_MAP = "_body_map"
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 # unambiguous alternatives, so long digit strings cannot make the matcher backtrack
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHITESPACE = " \t\n\r\u000b\u000c"
@@ -27,17 +27,6 @@ _NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread row-heavy work over all cores when the scan yields fewer splits than
-    the cluster's parallelism (large inputs already have many splits and are left alone)."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_body(df: DataFrame, body: str = "body") -> DataFrame:
     """Add `parsed` (one JSON object, no repeated keys, no bare NaN/Infinity)
     and the decoded object in `_body_map` (null when not parsed).
@@ -45,7 +34,6 @@ def decode_body(df: DataFrame, body: str = "body") -> DataFrame:
     The body is parsed once per row; the object test looks only at the first
     and last non-blank characters.
     """
-    df = spread_rows(df)
     b = F.col(body)
     decoded = df.withColumn("_decoded", F.try_variant_get(F.try_parse_json(b), "$", "map<string,variant>"))
     trimmed = F.trim(b, F.lit(" \t\n\r"))

@@ -64,9 +64,11 @@ def batch_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score valid current lines with model 1.1.0 and write the predictions table
     (partitioned by model_version); returns the table as written."""
     out = job_dir(spark, "batch_score_orders")
-    batch_predictions(spark, data_dir).write.partitionBy("model_version").parquet(out + "/predictions")
+    predictions = batch_predictions(spark, data_dir)
+    predictions.write.partitionBy("model_version").parquet(out + "/predictions")
     write_quarantine(spark, data_dir, out + "/quarantine")
-    return spark.read.parquet(out + "/predictions").select(
+    # with the schema declared, a label such as 1.10 isn't taken for a number
+    return spark.read.schema(predictions.schema).parquet(out + "/predictions").select(
         "po_line_id", "vendor_id", "risk_score", "delay_risk", "confidence", "model_version"
     )
 
@@ -169,7 +171,7 @@ def score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = common.valid_current_lines(spark, data_dir)
     # both models score the same row in one projection: no self-join, no shuffle
     both = lines.select(S.risk_score_expr(old).alias("old"), S.risk_score_expr(new).alias("new"))
-    band = F.when(F.col("old") < 0.3, "low").when(F.col("old") < 0.7, "medium").otherwise("high")
+    band = F.when(F.col("old") < 0.3, "low").when(F.col("old") < 0.7, "medium").when(F.col("old").isNotNull(), "high")
     delta = F.col("new") - F.col("old")
     old_c, new_c = S.predicted_class(F.col("old")), S.predicted_class(F.col("new"))
     return both.withColumn("band", band).groupBy("band").agg(
@@ -212,7 +214,7 @@ def score_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = job_dir(spark, "score_all_versions") + "/scores"
     out.write.partitionBy("model_version").parquet(path)
-    return spark.read.parquet(path).select("po_line_id", "artifact_uri", "model_version", "risk_score", "delay_risk")
+    return spark.read.schema(out.schema).parquet(path).select("po_line_id", "artifact_uri", "model_version", "risk_score", "delay_risk")
 
 
 def metrics_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from latewatch import contract as C
 from latewatch.functions.columns import utc_date
 from latewatch.operators import scoring as S
 from latewatch.operators import validation as V
+from latewatch.operators.audit import audit_records_of, json_line
 from latewatch.plans import common
 from latewatch.session import prepare_session, job_dir
 from latewatch.sources import model_store as M
@@ -33,7 +34,9 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def generated_request_id(df: DataFrame) -> Column:
     """A stable id made from every column of the row: equal rows get equal ids,
     rows differing in any column get different ones (SHA-256)."""
-    return F.concat(F.lit("gen-"), F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    # as JSON text, timestamps would lose their microseconds
+    values = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+    return F.concat(F.lit("gen-"), F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def assign_request_ids_to(df: DataFrame, id_col: str = "request_id") -> DataFrame:
@@ -200,9 +203,9 @@ def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes.filter(F.col("status") != 200).select("request_id", "header_id", "received_at", "client", "status", "errors").write.parquet(
         out + "/quarantine"
     )
-    from latewatch.operators.audit import audit_records_of
-
-    audit_records_of(outcomes.filter(F.col("status") == 200)).write.partitionBy("event_date").json(out + "/audit_log")
+    events = audit_records_of(outcomes.filter(F.col("status") == 200))
+    no_text = F.lit(None).cast("string")
+    json_line(events.withColumns({"revision": no_text, "environment": no_text})).write.partitionBy("event_date").text(out + "/audit_log")
     return outcomes.select(*SCORED_COLUMNS)
 
 
@@ -281,8 +284,6 @@ def ingest_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit event per scored (200) request, with the request id assigned."""
-    from latewatch.operators.audit import audit_records_of
-
     m = common.model(spark, data_dir, common.ARTIFACT_1_1, required=False)
     scored = score_validated(validated_requests(spark, data_dir), m)
     return audit_records_of(scored.filter(F.col("status") == 200)).drop("event_date")

@@ -108,18 +108,12 @@ def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-MAX_BROADCAST_DISPUTE_KEYS = 5_000_000
-
-
 def _disputed_predictions(preds: DataFrame, disputes: DataFrame) -> DataFrame:
     """Predictions whose lower-cased request id some dispute names.
 
-    Disputes are far fewer than predictions: their distinct keys are counted
-    and, under the limit, broadcast to filter the log without shuffling it.
+    Spark broadcasts the distinct keys if they turn out small, and else shuffles both sides.
     """
     keys = disputes.filter(F.col("_key").isNotNull()).select(F.col("_key").alias("_dkey")).distinct()
-    if keys.count() <= MAX_BROADCAST_DISPUTE_KEYS:
-        keys = F.broadcast(keys)
     return preds.join(keys, preds["_pkey"] == keys["_dkey"], "left_semi")
 
 

@@ -1,13 +1,13 @@
 """Stored tree models: the registry of artifacts and their node tables.
 
-A model is loaded once per job on the driver: its nodes (a few thousand rows,
-bounded by `MAX_MODEL_NODES`) are read, checked and turned into a Column
-expression. Spark ships that expression with every task, so scoring is a
+A model is loaded once per job on the driver: its nodes (a few thousand rows)
+are read and turned into a Column expression. Spark ships that expression with every task, so scoring is a
 projection inside whole-stage codegen with no join, no shuffle and no UDF.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from latewatch import contract as C
 from latewatch.sources.tables import read_table
 
-# A model larger than this is refused rather than compiled into the plan.
-MAX_MODEL_NODES = 200_000
-
 
 class ModelNotFound(LookupError):
     """The requested artifact is not in the registry."""
@@ -54,6 +51,20 @@ class TreeModel:
             return override
         return self.version if self.version is not None else C.UNKNOWN_VERSION
 
+    def is_complete(self) -> bool:
+        """True if every path through every tree ends at a leaf with a finite value."""
+
+        def ends(nodes: dict[int, Node], at: int | None, above: frozenset[int]) -> bool:
+            node = nodes.get(at)
+            if node is None or at in above:
+                return False
+            if node.feature is None:
+                return node.leaf_value is not None and math.isfinite(node.leaf_value)
+            below = above | {at}
+            return node.threshold is not None and ends(nodes, node.left_id, below) and ends(nodes, node.right_id, below)
+
+        return bool(self.trees) and all(w is not None and ends(nodes, 0, frozenset()) for w, nodes in self.trees.values())
+
     def missing_features(self, available=C.FIELDS) -> list[str]:
         """Model features that inputs carrying `available` lack, in model order."""
         return [f for f in self.resolved_features if f not in available]
@@ -77,7 +88,8 @@ def load_model(registry: DataFrame, trees: DataFrame, artifact_uri: str, *, requ
     """Load one artifact's metadata and trees.
 
     A missing artifact raises `ModelNotFound` before any data is read, unless
-    `required` is False, in which case None is returned (serving answers 503).
+    `required` is False, in which case None is returned (serving answers 503). The
+    same goes then for a model whose trees have gaps.
     """
     meta = registry.filter(F.col("artifact_uri") == artifact_uri).limit(2).collect()
     if not meta:
@@ -87,14 +99,11 @@ def load_model(registry: DataFrame, trees: DataFrame, artifact_uri: str, *, requ
     r = meta[0]
     has_metadata = not (r.version is None and r.trained_at is None and r.features is None)
     nodes = trees.filter(F.col("artifact_uri") == artifact_uri)
-    n = nodes.count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model {artifact_uri} has {n} nodes, above the limit of {MAX_MODEL_NODES}")
     model = TreeModel(artifact_uri, r.version, list(r.features) if r.features is not None else None, has_metadata)
     for row in nodes.collect():
         weight, table = model.trees.setdefault(row.tree_id, (row.tree_weight, {}))
         table[row.node_id] = Node(row.feature, row.threshold, row.left_id, row.right_id, row.leaf_value)
-    return model
+    return model if required or model.is_complete() else None
 
 
 def load_all_models(registry: DataFrame, trees: DataFrame) -> list[TreeModel]:

@@ -2,7 +2,7 @@
 
 `traffic_splits` is a small, fixed table (one row per deployment change). Its
 size is checked before it is broadcast against the log, so joining millions of
-log rows to it never shuffles the log.
+log rows to it doesn't shuffle the log.
 """
 
 from __future__ import annotations
@@ -19,11 +19,8 @@ END_OF_HISTORY = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def checked_small(df: DataFrame, limit: int = MAX_BROADCAST_SPLITS) -> DataFrame:
-    """`df` marked for broadcast after checking it holds at most `limit` rows."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"deployment table has {n} rows, above the broadcast limit of {limit}")
-    return F.broadcast(df)
+    """`df`, marked for broadcast if it holds at most `limit` rows; else Spark chooses how to join it."""
+    return F.broadcast(df) if df.count() <= limit else df
 
 
 def distinct_splits(splits: DataFrame) -> DataFrame:

@@ -18,18 +18,18 @@ from latewatch.operators import orders as O
 from latewatch.operators import scoring as S
 from latewatch.plans import common
 from latewatch.session import job_dir, prepare_session, shared_dir
-from latewatch.sources.sinks import SnapshotTable
+from latewatch.sources.sinks import KeyedTable
 from latewatch.sources.tables import read_table
 
 CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 SCORE_COLUMNS = ["po_line_id", "model_version", "risk_score", "delay_risk", "confidence"]
 
 
-def apply_increment(state: SnapshotTable, scores: SnapshotTable, changes: DataFrame, models) -> None:
+def apply_increment(state: KeyedTable, scores: KeyedTable, changes: DataFrame, models) -> None:
     """Merge one slice of changes into the state, then rescore the touched lines into `scores`.
 
     Only the lines the slice touches are read back from the state (their
-    buckets), merged with the slice and rewritten.
+    partitions), merged with the slice and rewritten.
     """
     touched = changes.select("po_line_id").distinct()
     previous = state.rows_for(touched)
@@ -57,8 +57,8 @@ def upsert_order_scores(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     root = job_dir(spark, "upsert_order_scores")
     changes = read_table(spark, data_dir, "purchase_orders")
     models = [common.model(spark, data_dir, common.ARTIFACT_1_0), common.model(spark, data_dir, common.ARTIFACT_1_1)]
-    state = SnapshotTable(spark, root + "/order_state", ["po_line_id"])
-    scores = SnapshotTable(spark, root + "/order_scores", ["po_line_id", "model_version"])
+    state = KeyedTable(spark, root + "/order_state", ["po_line_id"])
+    scores = KeyedTable(spark, root + "/order_scores", ["po_line_id", "model_version"])
     before = changes.filter(F.col("updated_at") < F.lit(cutoff).cast("timestamp"))
     after = changes.filter(F.col("updated_at") >= F.lit(cutoff).cast("timestamp"))
     for piece in (before, after):

@@ -1,4 +1,4 @@
-"""Table sinks: idempotent appends and keyed snapshot tables on Parquet.
+"""Table sinks: idempotent appends and keyed tables on Parquet.
 
 Tables live in a folder shared by the cluster. Every write is a whole Spark
 job that either commits (Spark's output committer) or leaves no visible files,
@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.session import shared_dir
+
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at `path`, or None when nothing has been written there yet."""
@@ -37,101 +39,51 @@ def idempotent_append(spark: SparkSession, df: DataFrame, path: str, partition_b
     writer.parquet(path)
 
 
-class SnapshotTable:
-    """A keyed table on Parquet, hash-bucketed by key, updated by copy-on-write merges.
+class KeyedTable:
+    """A Parquet table with one row per key, partitioned by a hash of the key.
 
-    Rows live in `bucket = pmod(xxhash64(keys), buckets)` folders. A merge reads
-    and rewrites only the buckets its keys fall into; the others stay where
-    they are and are listed again. Each merge writes its buckets under a new snapshot folder,
-    then commits a manifest (bucket -> snapshot folder); a merge that fails
-    before its manifest commits leaves the previous version in force, and
-    repeating a merge gives the same rows.
+    A merge rewrites only the partitions that its keys fall into. Keys that it removes stay
+    as marked rows, hidden from readers, so that each of these partitions is written anew
+    and a repeated merge changes nothing. The more a table holds, the more `partitions` it
+    wants; a large partition is written by several tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 16):
-        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), int(buckets)
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(conf)
-
-    def _manifests(self) -> list[int]:
-        jvm, fs = self._fs()
-        mdir = jvm.org.apache.hadoop.fs.Path(self.root + "/_manifest")
-        if not fs.exists(mdir):
-            return []
-        out = []
-        for st in fs.listStatus(mdir):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _manifest(self) -> tuple[int, dict[int, str]]:
-        versions = self._manifests()
-        if not versions:
-            return 0, {}
-        v = versions[-1]
-        rows = self.spark.read.json(f"{self.root}/_manifest/v={v:06d}").collect()
-        return v, {int(r.bucket): r.folder for r in rows}
-
-    def _read(self, manifest: dict[int, str], buckets=None) -> DataFrame | None:
-        chosen = sorted(manifest) if buckets is None else sorted(b for b in buckets if b in manifest)
-        paths = [f"{self.root}/{manifest[b]}/_bucket={b}" for b in chosen]
-        return self.spark.read.parquet(*paths) if paths else None
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partitions: int = 16):
+        shared_dir(spark)  # merges are checkpointed there
+        self.spark, self.path, self.keys, self.partitions = spark, path, list(keys), partitions
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_part", F.pmod(F.xxhash64(*self.keys), F.lit(self.partitions)).cast("int"))
+
+    def _beside(self, placed: DataFrame) -> DataFrame | None:
+        """Stored rows of the partitions that `placed` falls into."""
+        stored = read_if_exists(self.spark, self.path)
+        if stored is None:
+            return None
+        return stored.where(F.col("_part").isin([r[0] for r in placed.select("_part").distinct().collect()]))
 
     def current(self) -> DataFrame | None:
-        """All rows of the committed version (None before the first merge)."""
-        return self._read(self._manifest()[1])
+        """All rows, or None before the first merge."""
+        stored = read_if_exists(self.spark, self.path)
+        return None if stored is None else stored.where("not _removed").drop("_removed", "_part")
 
     def rows_for(self, keys: DataFrame) -> DataFrame | None:
-        """Committed rows whose key is in `keys`, reading only the buckets those keys fall into."""
-        _, manifest = self._manifest()
-        touched = [r._bucket for r in keys.select(self.bucket_of().alias("_bucket")).distinct().collect()]
-        old = self._read(manifest, touched)
-        return None if old is None else old.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+        """Rows whose key is in `keys`, from the partitions that these fall into."""
+        stored = self._beside(self._placed(keys))
+        if stored is None:
+            return None
+        return stored.where("not _removed").drop("_removed", "_part").join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def merge(self, upserts: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `upserts` by key and remove `deleted_keys`."""
-        version, manifest = self._manifest()
-        touched_keys = upserts.select(*self.keys)
+        rows = upserts.withColumn("_removed", F.lit(False))
         if deleted_keys is not None:
-            touched_keys = touched_keys.unionByName(deleted_keys.select(*self.keys))
-        touched_keys = touched_keys.distinct().withColumn("_bucket", self.bucket_of())
-        # at most `buckets` values: the set of folders this merge rewrites
-        touched = sorted(r._bucket for r in touched_keys.select("_bucket").distinct().collect())
-        old = self._read(manifest, touched)
-        new_rows = upserts.withColumn("_bucket", self.bucket_of())
-        if old is not None:
-            kept = old.withColumn("_bucket", self.bucket_of()).join(touched_keys, [*self.keys, "_bucket"], "left_anti")
-            new_rows = kept.unionByName(new_rows.select(*kept.columns))
-        folder = f"snapshot={version + 1:06d}"
-        # an uncommitted folder of a failed attempt is never listed in a manifest, so it may be replaced
-        # one shuffle routes each bucket's rows to one writer: one file per bucket, not per task and bucket
-        new_rows = new_rows.repartition("_bucket")
-        new_rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/{folder}")
-        written = self._bucket_folders(f"{self.root}/{folder}")
-        for b in touched:
-            manifest.pop(b, None)
-        manifest.update({b: folder for b in written})
-        entries = [(b, f) for b, f in sorted(manifest.items())]
-        (
-            self.spark.createDataFrame(entries, "bucket int, folder string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.root}/_manifest/v={version + 1:06d}")
-        )
-
-    def _bucket_folders(self, path: str) -> set[int]:
-        jvm, fs = self._fs()
-        out = set()
-        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("_bucket="):
-                out.add(int(name.split("=", 1)[1]))
-        return out
+            gone = deleted_keys.select(*self.keys).distinct().withColumn("_removed", F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        rows = self._placed(rows).checkpoint()
+        stored = self._beside(rows)
+        if stored is not None:
+            # the files read here are replaced below, so the result is cut off from them first
+            rows = stored.join(rows, self.keys, "left_anti").select(rows.columns).unionByName(rows).checkpoint()
+        writer = rows.hint("rebalance", "_part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("_part").parquet(self.path)

@@ -34,7 +34,7 @@ def _tree_sql(nodes: dict[int, Node], node_id: int | None, depth: int = 0) -> st
     n = nodes.get(node_id) if node_id is not None else None
     if n is None:
         return "CAST(NULL AS DOUBLE)"
-    if n.feature is None:
+    if n.feature is None or n.leaf_value is not None:
         return _double_literal(n.leaf_value)
     name = n.feature.replace("`", "``")
     left = _tree_sql(nodes, n.left_id, depth + 1)

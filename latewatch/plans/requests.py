@@ -80,16 +80,24 @@ def reject_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATED_COLUMNS = ("request_id", "header_id", "received_at", "ingested_at", "client", "body", *C.FIELDS, "errors", "valid")
 
 
-def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every '/predict' row with its assigned request id, `errors`, `valid` and the coerced values.
 
+    For reports that aggregate all rows in one pass.
+    """
+    reqs = assign_request_ids_to(requests_table(spark, data_dir).filter(F.col("path") == C.PREDICT_PATH))
+    return V.validation_errors(reqs).select(*VALIDATED_COLUMNS)
+
+
+def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `checked_requests` as a table.
+
     Validated once per job and written to the shared folder partitioned by
     `valid`: the valid part (with coerced values) and the quarantine (with
     errors) together hold every input row, and later steps read the part they
     need instead of validating again.
     """
-    reqs = assign_request_ids_to(requests_table(spark, data_dir).filter(F.col("path") == C.PREDICT_PATH))
-    checked = V.validation_errors(reqs).select(*VALIDATED_COLUMNS)
+    checked = checked_requests(spark, data_dir)
     out = job_dir(spark, "validated_requests") + "/requests"
     checked.write.partitionBy("valid").parquet(out)
     # partition values come back as text
@@ -181,12 +189,6 @@ def score_validated(validated: DataFrame, model: M.TreeModel | None, version_ove
 SCORED_COLUMNS = ("header_id", "received_at", "status", "error_types", "delay_risk", "risk_score", "confidence", "model_version")
 
 
-def scored_requests(spark: SparkSession, data_dir: str, artifact: str = common.ARTIFACT_1_1, version_override: str | None = None) -> DataFrame:
-    """Every '/predict' row with its outcome and, for 200, its prediction."""
-    m = common.model(spark, data_dir, artifact, required=False)
-    return score_validated(validated_requests(spark, data_dir), m, version_override)
-
-
 def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole prediction path over captured requests with model 1.1.0.
 
@@ -215,7 +217,7 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = check_model_features_of(registry).select("artifact_uri", (F.size("missing") > 0).alias("needs_other"))
     artifacts = [(r.artifact_uri, True, r.needs_other) for r in feats.collect()]
     artifacts.append((common.ARTIFACT_NOT_STORED, False, False))
-    counts = validated_requests(spark, data_dir).agg(
+    counts = checked_requests(spark, data_dir).agg(
         F.count_if(~F.col("valid")).alias("n_invalid"), F.count_if(F.col("valid")).alias("n_valid")
     )
     arms = F.array(
@@ -237,7 +239,8 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of failed '/predict' requests per calling system and day (model 1.1.0)."""
-    scored = scored_requests(spark, data_dir).withColumn("day", utc_date(F.col("received_at")))
+    m = common.model(spark, data_dir, common.ARTIFACT_1_1, required=False)
+    scored = score_validated(checked_requests(spark, data_dir), m).withColumn("day", utc_date(F.col("received_at")))
     return scored.groupBy("client", "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status") == 422).alias("n_422"),
@@ -248,7 +251,9 @@ def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily n, mean, sample stddev, min and max of each feature over valid requests."""
-    valid = valid_requests(spark, data_dir).withColumn("day", utc_date(F.col("received_at")))
+    rows = checked_requests(spark, data_dir).withColumn("day", utc_date(F.col("received_at")))
+    # a filter on `valid` would make Spark validate twice: in the filter and for the values
+    valid = rows.select("day", *[F.when(F.col("valid"), F.col(f)).alias(f) for f in C.FIELDS])
     long = valid.select(
         "day", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in C.FIELDS])).alias("x")
     ).select("day", "x.feature", "x.v")
@@ -258,13 +263,14 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-    )
+    ).where("n > 0")
 
 
 def validation_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors counted by day, calling system, field and error type."""
-    v = validated_requests(spark, data_dir).withColumn("day", utc_date(F.col("received_at")))
-    errs = v.select("day", "client", F.explode("errors").alias("e")).select("day", "client", "e.field", "e.type")
+    v = checked_requests(spark, data_dir).withColumn("day", utc_date(F.col("received_at")))
+    # a plain explode would first filter on `errors`, and so validate twice
+    errs = v.select("day", "client", F.explode_outer("errors").alias("e")).where("e is not null").select("day", "client", "e.field", "e.type")
     return errs.groupBy("day", "client", "field", "type").agg(
         F.count(F.lit(1)).alias("n_errors"), F.count(F.lit(1)).alias("n_requests")
     )

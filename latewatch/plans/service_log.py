@@ -444,3 +444,35 @@ def distinct_requests_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
     return log.groupBy(utc_date(F.col("ts")).alias("day"), "environment").agg(
         F.approx_count_distinct("request_id", rsd).alias("n_ids")
     )
+
+
+def retry_consistency_of(preds: DataFrame) -> DataFrame:
+    """Requests that one revision answered several times, not always with the same class and score.
+
+    Null and NaN are values of their own: each agrees with itself only.
+    """
+    rows = preds.where("request_id is not null").select(
+        "revision", "request_id", F.col("prediction.delay_risk").alias("_class"), F.col("prediction.risk_score").alias("_score")
+    )
+
+    def differs(c: str):
+        some_null = F.count(c).between(1, F.count(F.lit(1)) - 1)
+        return some_null | F.coalesce(F.min(c) != F.max(c), F.lit(False))
+
+    number = F.when(~F.isnan("_score"), F.col("_score"))
+    return (
+        rows.groupBy("revision", "request_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_predictions"),
+            differs("_class").alias("class_differs"),
+            differs("_score").alias("score_differs"),
+            F.min(number).alias("min_score"),
+            F.max(number).alias("max_score"),
+        )
+        .where("class_differs or score_differs")
+    )
+
+
+def retry_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retried requests whose repeated predictions by the same revision disagree."""
+    return retry_consistency_of(predictions(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from latewatch import contract as C
 from latewatch.operators import synthetic as SY
 from latewatch.operators import training as TR
+from latewatch.operators.scoring import score
 from latewatch.operators.split import stratified_split as split_rows
 from latewatch.plans import common
 from latewatch.session import job_dir, shared_dir
@@ -104,6 +105,34 @@ def train_on_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics
 
 
+def serve_trained_model(spark: SparkSession, data_dir: str, version: str = "1.3.0") -> DataFrame:
+    """Train on order history, publish the model as serving reads it, and score all valid
+    current lines with the published one. `fitted_score` is the fit's own, to compare."""
+    metrics, out = run_training(spark, data_dir, version)
+    fitted, metadata = TR.load_model(spark, out + "/artifact")
+    artifact = f"models/delay-risk/{version}/model.bin"
+    row = metrics.select(
+        F.lit(artifact).alias("artifact_uri"),
+        F.lit(version).alias("version"),
+        F.lit(metadata["trained_at"]).cast("timestamp").alias("trained_at"),
+        F.array(*[F.lit(f) for f in metadata["features"]]).alias("features"),
+        "f1_score",
+        "auc",
+    )
+    M.publish_model(row, TR.tree_nodes(spark, fitted, artifact, out + "/boosted"), out + "/models")
+    served = common.model(spark, out + "/models", artifact)
+    lines = common.valid_current_lines(spark, data_dir).select("po_line_id", *C.FIELDS)
+    own = TR.predict_scores(fitted, lines).withColumnRenamed("risk_score", "fitted_score").drop("delay_risk")
+    return score(own, served).select("po_line_id", "fitted_score", "risk_score", "delay_risk", "confidence", "model_version")
+
+
+def check_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored models with their broken trees; one that has any, or no trees, can't serve."""
+    models = M.load_all_models(M.read_registry(spark, data_dir), M.read_trees(spark, data_dir))
+    rows = [(m.artifact_uri, len(m.trees), m.broken_trees(), m.is_complete()) for m in models]
+    return spark.createDataFrame(rows, "artifact_uri string, n_trees bigint, broken_trees array<int>, usable boolean")
+
+
 def training_summary(spark: SparkSession, data_dir: str, version: str = "1.3.0") -> DataFrame:
     """Report of a training run: counts, version and metrics rounded half away from zero to 4 places."""
     metrics, _ = run_training(spark, data_dir, version)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch import contract as C
-from latewatch.sources.tables import read_table
+from latewatch.sources.tables import read_table, schema_of, table_path
 
 
 class ModelNotFound(LookupError):
@@ -51,19 +51,27 @@ class TreeModel:
             return override
         return self.version if self.version is not None else C.UNKNOWN_VERSION
 
-    def is_complete(self) -> bool:
-        """True if every path through every tree ends at a leaf with a finite value."""
+    def broken_trees(self) -> list[int]:
+        """Trees in which some path from the root doesn't end at a leaf with a finite value and weight."""
+
+        def finite(x: float | None) -> bool:
+            return x is not None and math.isfinite(x)
 
-        def ends(nodes: dict[int, Node], at: int | None, above: frozenset[int]) -> bool:
+        def ends(weight: float | None, nodes: dict[int, Node], at: int | None, above: frozenset[int]) -> bool:
             node = nodes.get(at)
             if node is None or at in above:
                 return False
-            if node.feature is None:
-                return node.leaf_value is not None and math.isfinite(node.leaf_value)
-            below = above | {at}
-            return node.threshold is not None and ends(nodes, node.left_id, below) and ends(nodes, node.right_id, below)
+            if node.leaf_value is not None:
+                return finite(node.leaf_value) and finite(weight)
+            if node.feature not in self.resolved_features or not finite(node.threshold):
+                return False
+            return all(ends(weight, nodes, child, above | {at}) for child in (node.left_id, node.right_id))
 
-        return bool(self.trees) and all(w is not None and ends(nodes, 0, frozenset()) for w, nodes in self.trees.values())
+        return [tree for tree, (weight, nodes) in sorted(self.trees.items()) if not ends(weight, nodes, 0, frozenset())]
+
+    def is_complete(self) -> bool:
+        """True if the model has trees and none of them is broken."""
+        return bool(self.trees) and not self.broken_trees()
 
     def missing_features(self, available=C.FIELDS) -> list[str]:
         """Model features that inputs carrying `available` lack, in model order."""
@@ -79,6 +87,15 @@ def read_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_trees").dropDuplicates(["artifact_uri", "tree_id", "node_id"])
 
 
+def publish_model(registry_row: DataFrame, nodes: DataFrame, models_dir: str) -> None:
+    """Add a model to the registry and node tables in `models_dir`.
+
+    Serving looks a model up in the registry, so the row goes there once all nodes are stored.
+    """
+    for name, rows in (("model_trees", nodes), ("model_registry", registry_row)):
+        rows.select(schema_of(name).names).write.mode("append").parquet(table_path(models_dir, name))
+
+
 def registered_artifacts(registry: DataFrame) -> list[str]:
     """Artifact ids of the registry (a small, fixed table of deployed models)."""
     return [r.artifact_uri for r in registry.select("artifact_uri").distinct().collect()]

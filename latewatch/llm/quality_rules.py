@@ -29,10 +29,16 @@ def _vote(value: Column, good: tuple[float, float], fair: tuple[float, float]) -
 
 
 def rule_votes() -> dict[str, Column]:
-    """Votes over the counts of `text_counts`."""
+    """Votes over the counts of `text_counts`.
+
+    Three rules see symbol junk. Weights are learned from how rules agree, so a fault
+    that one rule alone sees would pass for that rule's own mistake.
+    """
     return {
         "word_length": _vote(_share("word_chars", "n_words"), (3.5, 7.0), (2.5, 9.0)),
         "symbols": _vote(_share("n_symbols", "n_words"), (0.0, 0.02), (0.0, 0.1)),
+        "symbol_words": _vote(_share("n_symbol_words", "n_words"), (0.0, 0.02), (0.0, 0.1)),
+        "non_letters": _vote(_share("n_non_letters", "word_chars"), (0.0, 0.06), (0.0, 0.1)),
         "lines": _vote(_share("n_dup_lines", "n_lines"), (0.0, 0.05), (0.0, 0.3)),
         "phrases": _vote(_share("n_repeat_words", "n_words"), (0.0, 0.05), (0.0, 0.2)),
         "capitals": _vote(_share("n_capitals", "word_chars"), (0.0, 0.08), (0.0, 0.25)),
@@ -90,6 +96,9 @@ def text_counts(docs: DataFrame, keep: Sequence[str], text: str = "text") -> Dat
         F.size("_lines").cast("long").alias("n_lines"),
         count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
         count(".!?").cast("long").alias("n_stops"),
+        # a match begins at a word's first symbol and takes the rest of the word
+        F.regexp_count("_text", F.lit(f"[{_SYMBOLS}][^{_SPACE}]*")).cast("long").alias("n_symbol_words"),
+        F.length(F.regexp_replace("_text", f"[\\p{{L}}\\p{{M}}{_SPACE}]+", "")).cast("long").alias("n_non_letters"),
     )
 
 
@@ -130,7 +139,7 @@ def judge(counts: DataFrame) -> DataFrame:
     """
     votes = rule_votes()
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    patterns = counts.groupBy(*[v.alias(k) for k, v in votes.items()]).count().collect()  # at most 3 ** rules rows
+    patterns = counts.where(~failed).groupBy(*[v.alias(k) for k, v in votes.items()]).count().collect()  # at most 3 ** rules rows
     prior, weights = estimate([(tuple(r)[:-1], r["count"]) for r in patterns])
     odds = F.lit(prior)
     for vote, weight in zip(votes.values(), weights):

@@ -77,6 +77,13 @@ def test_estimation_finds_the_rule_that_guesses():
     assert prior > 0 and abs(weights[3][1]) < 0.3 < 1.5 < min(w[1] for w in weights[:3])
 
 
+def test_learned_votes_reject_symbol_junk(spark, sf001):
+    counts = quality_rules.text_counts(read_table(spark, sf001, "documents"), ["doc_id"]).localCheckpoint()
+    judged = quality_rules.judge(counts).where("not base_failed").join(read_table(spark, sf001, "labels"), "doc_id")
+    rows = judged.select("quality", "kept").collect()
+    assert {r.quality for r in rows} == {0, 1} and all(r.kept == (r.quality == 1) for r in rows)
+
+
 def test_copies_of_benchmark_items(spark):
     rng = random.Random(9)
 

@@ -1,10 +1,9 @@
 """Find documents that hold passages of a benchmark, edited ones too.
 
-Three-word phrases of the benchmark are counted over the whole corpus. In every run of
-neighbouring phrases of an item the rarest becomes a seed, so each item has seeds all
-along, and any copied run of SEED_RUN + 2 words holds one. Where a seed occurs in a
-document, the item is aligned with the words around it (Smith-Waterman over words): the
-score is the share of the item that the passage repeats, less what was changed.
+Every three-word phrase of the benchmark is a seed, so that a copy is noticed as long as
+an edit left three of its words in a row anywhere. Where a seed occurs in a document, the
+item is aligned with the words around it (Smith-Waterman over words): the score is the
+share of the item that the passage repeats, less what was changed.
 
 The benchmark is taken in blocks of bounded size, each of which is sent to all tasks.
 """
@@ -24,7 +23,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from latewatch.llm.bytes import Words, slices
 
 PHRASE = 3
-SEED_RUN = 4
 BLOCK_CHARACTERS = 32_000_000
 MISMATCH = 0.5
 GAP = 0.5
@@ -42,21 +40,10 @@ class _Items:
         self.at = np.flatnonzero(whole)
         self.phrase = phrase[self.at]
 
-    def seeds(self, frequency: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Seed phrases in order, and the word at which each begins."""
-        rank = np.array([frequency.get(p, 0) for p in self.phrase.view(np.int64).tolist()], np.int64)
-        item = np.searchsorted(self.first, self.at, side="right")
-        chosen = np.zeros(len(self.at), bool)
-        for i in np.unique(item):
-            own = np.flatnonzero(item == i)
-            order = np.lexsort((self.phrase[own], rank[own]))
-            place = np.empty(len(own), np.int64)
-            place[order] = np.arange(len(own))
-            for k in range(max(1, len(own) - SEED_RUN + 1)):
-                chosen[own[k + place[k : k + SEED_RUN].argmin()]] = True
-        at = np.flatnonzero(chosen)
-        at = at[np.argsort(self.phrase[at], kind="stable")]
-        return self.phrase[at], self.at[at]
+    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """All phrases in order, and the word at which each begins."""
+        order = np.argsort(self.phrase, kind="stable")
+        return self.phrase[order], self.at[order]
 
 
 class _Lookup:
@@ -173,20 +160,7 @@ def find_copies(
 
 
 def _find_block(source: DataFrame, items: _Items, schema: T.StructType, threshold: float) -> DataFrame:
-    phrases = _Lookup(np.unique(items.phrase))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(phrases.keys), np.int64)
-        for batch in slices(batches, "text"):
-            phrase, whole = Words(batch.column("text")).ngrams(PHRASE)
-            at, found = phrases.find(phrase)
-            total += np.bincount(found[whole[at]], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(phrases.keys[seen].view(np.int64)), pa.array(total[seen])], ["phrase", "n"])
-
-    # as many rows as the block has phrases, at most
-    counted = source.select("text").mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n"))
-    seed_phrases, seed_word = items.seeds(dict(map(tuple, counted.collect())))
+    seed_phrases, seed_word = items.seeds()
     seeds = _Lookup(seed_phrases)
     item_type = to_arrow_type(schema["item_id"].dataType)
 

@@ -103,6 +103,17 @@ def test_copies_of_benchmark_items(spark):
     assert (whole.score, whole.first_word, whole.end_word) == (1.0, 80, 120)
 
 
+def test_copies_with_every_fifth_word_changed(spark):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(n)] for n in (20, 40, 59) for _ in range(10)]
+    copies = [[w if i % 5 else "changed" for i, w in enumerate(item)] for item in items]
+    docs, bench = ([(i, " ".join(t)) for i, t in enumerate(texts)] for texts in (copies, items))
+    found = decontamination.find_copies(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string")
+    ).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(30)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     kept = docs

@@ -3,7 +3,8 @@
 Every three-word phrase of the benchmark is a seed, so that a copy is noticed as long as
 an edit left three of its words in a row anywhere. Where a seed occurs in a document, the
 item is aligned with the words around it (Smith-Waterman over words): the score is the
-share of the item that the passage repeats, less what was changed.
+share of the item that the passage repeats, less what was changed. A long item can also
+be quoted in part: a passage worth PASSAGE_WORDS unchanged words counts, whatever its share.
 
 The benchmark is taken in blocks of bounded size, each of which is sent to all tasks.
 """
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from latewatch.llm.bytes import Words, slices
 
 PHRASE = 3
+PASSAGE_WORDS = 13
 BLOCK_CHARACTERS = 32_000_000
 MISMATCH = 0.5
 GAP = 0.5
@@ -91,8 +93,10 @@ def _padded(values: np.ndarray, start: np.ndarray, end: np.ndarray, pad: int) ->
     return np.where(inside, values[np.minimum(places, len(values) - 1)], np.uint64(pad))
 
 
-def _copies(words: Words, items: _Items, seeds: _Lookup, seed_word: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
-    """(row, item, score, first word, last word + 1) of each alignment that a seed suggests."""
+def _copies(
+    words: Words, items: _Items, seeds: _Lookup, seed_word: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int, float, int, int]]:
+    """(row, item, score, first word, last word + 1) of each copy among the alignments that seeds suggest."""
     phrase, whole = words.ngrams(PHRASE)
     at, seed = seeds.find(phrase)
     at, seed = at[whole[at]], seed[whole[at]]
@@ -118,10 +122,14 @@ def _copies(words: Words, items: _Items, seeds: _Lookup, seed_word: np.ndarray)
         a = _padded(items.words, items.first[item[own]], items.first[item[own] + 1], 0)
         b = _padded(*text, 1)
         score, end = align(a, b)
-        _, back = align(a[:, ::-1], b[:, ::-1])
-        first = start[own] + b.shape[1] - back - words.first[row[own]]
-        last = start[own] + end - words.first[row[own]]
-        yield from zip(row[own].tolist(), item[own].tolist(), (score / size[own]).tolist(), first.tolist(), last.tolist())
+        share = score / size[own]
+        copy = np.flatnonzero((share >= threshold) | (score >= PASSAGE_WORDS))
+        if len(copy):
+            _, back = align(a[copy, ::-1], b[copy, ::-1])
+            own = k + copy
+            first = start[own] + b.shape[1] - back - words.first[row[own]]
+            last = start[own] + end[copy] - words.first[row[own]]
+            yield from zip(row[own].tolist(), item[own].tolist(), share[copy].tolist(), first.tolist(), last.tolist())
         k = n
 
 
@@ -146,8 +154,9 @@ def find_copies(
 ) -> DataFrame:
     """Documents and benchmark items of which they hold a copy, with its best alignment.
 
-    Returns doc_id, item_id, score (1 for an unchanged copy), and the copy's first word
-    and last word + 1 in the document. Null and empty texts hold nothing and items of
+    A copy scores `threshold` at least, or is worth PASSAGE_WORDS unchanged words. Returns
+    doc_id, item_id, score (1 for an unchanged copy of the whole item), and the copy's first
+    word and last word + 1 in the document. Null and empty texts hold nothing and items of
     fewer than three words are never found, as chance would repeat them everywhere.
     """
     source = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
@@ -167,8 +176,8 @@ def _find_block(source: DataFrame, items: _Items, schema: T.StructType, threshol
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for row, i, score, first, end in _copies(Words(batch.column("text")), items, seeds, seed_word):
-                if score >= threshold and (score, -first, end) > best.get((row, i), (0, 0, 0)):
+            for row, i, score, first, end in _copies(Words(batch.column("text")), items, seeds, seed_word, threshold):
+                if (score, -first, end) > best.get((row, i), (0, 0, 0)):
                     best[row, i] = score, -first, end
             rows, which = [k[0] for k in best], [items.ids[k[1]] for k in best]
             values = list(zip(*best.values())) or [[], [], []]

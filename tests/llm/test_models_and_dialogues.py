@@ -114,6 +114,18 @@ def test_copies_with_every_fifth_word_changed(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(30)]
 
 
+def test_quotes_of_long_benchmark_items(spark):
+    rng = random.Random(6)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(n)] for n in (250, 59, 59)]
+    other = [f"x{i}" for i in range(50)]
+    docs = [(i, " ".join(other + quote + other)) for i, quote in enumerate([items[0][120:220], items[1][30:55], items[2][:12]])]
+    bench = [(i, " ".join(item)) for i, item in enumerate(items)]
+    found = decontamination.find_copies(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string")
+    ).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.end_word) for r in found) == [(0, 0, 50, 150), (1, 1, 50, 75)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     kept = docs

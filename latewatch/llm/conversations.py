@@ -20,6 +20,16 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text.cast("string"), F.lit("")), F.lit(MARK), F.lit("< |"))
 
 
+def _openings(said: DataFrame, context: Sequence[str]) -> DataFrame:
+    """The `context` turns before anyone else speaks, of conversations with several parts."""
+    long = said.groupBy("conv_id").agg(F.min("part").alias("_first"), F.max("part").alias("_last")).where("_first < _last")
+    of_long = said.join(long.select("conv_id"), "conv_id", "left_semi")
+    place, is_context = F.struct("said.turn", "said.speaker"), F.col("said.speaker").isin(*context)
+    begins = of_long.where(~is_context).groupBy("conv_id").agg(F.min(place).alias("_begins"))
+    before = of_long.where(is_context).join(begins, "conv_id").where(place < F.col("_begins"))
+    return before.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "said"))).alias("_opening"))
+
+
 def rotate_speakers(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -37,7 +47,8 @@ def rotate_speakers(
     of their own, so a conversation of these alone gives no row.
 
     A conversation is cut into parts by turn number, so that one of any length fits: every
-    speaker gets every part, also where they are silent. Turns with the same number go by
+    speaker gets every part, also where they are silent, and every part begins with the
+    `context` turns that open the conversation. Turns with the same number go by
     speaker and text, and repeated rows are repeated turns. A null or blank speaker is a
     user named `unknown` without a rendering of its own. Rows without a conversation are
     each a dialogue of one turn, with a null conv_id. A null text is an empty turn.
@@ -55,6 +66,9 @@ def rotate_speakers(
     silent = [UNKNOWN, *context]
     speakers = said.where("conv_id is not null").select("conv_id", F.col("said.speaker").alias("speaker")).distinct()
     parts = said.where("conv_id is not null").groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    earlier = F.filter("_opening", lambda o: o["part"] < F.col("part"))
+    opened = F.concat(F.coalesce(F.transform(earlier, lambda o: o["said"]), F.array()), "turns")
+    parts = parts.join(_openings(said.where("conv_id is not null"), context), "conv_id", "left").select("conv_id", "part", opened.alias("turns"))
     several = parts.join(speakers.where(~F.col("speaker").isin(silent)), "conv_id")
     alone = said.where("conv_id is null and not said.speaker in ({})".format(",".join(f"'{s}'" for s in silent)))
     alone = alone.select("conv_id", "part", F.array("said").alias("turns"), F.col("said.speaker").alias("speaker"))

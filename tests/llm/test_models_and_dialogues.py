@@ -45,6 +45,18 @@ def test_long_dialogues_come_in_parts(spark):
         assert [m.content for r in parts for m in r.messages] == [str(i) for i in range(600)]
 
 
+def test_every_part_begins_with_the_opening_system_turns(spark):
+    # Chat turns made up for this test.
+    opening = [(1, 0, "system", "Be kind.", "x"), (1, 1, "system", "Be brief.", "x")]
+    turns = opening + [(1, i, "system" if i == 300 else "ann" if i % 2 else "bob", str(i), "x") for i in range(2, 600)]
+    rows = conversations.rotate_speakers(spark.createDataFrame(turns, TURNS)).collect()
+    assert sorted((r.speaker, r.part) for r in rows) == [(s, p) for s in ("ann", "bob") for p in range(3)]
+    for r in rows:
+        said = [str(i) for i in range(max(2, 256 * r.part), min(600, 256 * (r.part + 1)))]
+        assert [m.content for m in r.messages] == ["Be kind.", "Be brief.", *said]
+        assert [m.role for m in r.messages[:2]] == ["system"] * 2
+
+
 def test_speaker_views_run_without_python(spark, sf0001):
     views = conversations.rotate_speakers(read_table(spark, sf0001, "conversations"))
     plan = views._jdf.queryExecution().executedPlan().toString()

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.llm import conversations, decontamination, packing, quality_classifier, quality_rules, secret_scan
-from latewatch.llm import repeats, token_counts, warc
+from latewatch.llm import conversations, decontamination, mixing, packing, quality_classifier, quality_rules, secret_scan
+from latewatch.llm import repeats, resampling, token_counts, warc
 from latewatch.llm import near_duplicates as similar
 from latewatch.llm.store import stored
 from latewatch.sources.tables import read_table
@@ -85,3 +85,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], 1024, with_ids=False)
     return packed.drop("ids")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those worded like the benchmark with the best chances."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, benchmark).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources with weights of 5, 2 and 1 in turn, each document at most three times."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), (5, 2, 1), limit=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")

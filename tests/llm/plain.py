@@ -1,7 +1,9 @@
 """Plain, slow versions of what the corpus operators compute, to compare them with."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,3 +79,60 @@ def without_repeats(texts, least):
         kept = bytes(b for b, g in zip(t, gone) if not g)
         out.append((len(t), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest()))
     return out
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def hash_tree(leaves, fanout=8):
+    """The root of a tree over `leaves`, and for each the (before, after) siblings of every level."""
+    nodes, paths = list(leaves), [[] for _ in leaves]
+    width = 1
+    while len(nodes) > 1:
+        for i, path in enumerate(paths):
+            at = i // width
+            run = at - at % fanout
+            path.append((nodes[run:at], nodes[at + 1 : run + fanout]))
+        nodes = [sha256(*nodes[i : i + fanout]) for i in range(0, len(nodes), fanout)]
+        width *= fanout
+    return nodes[0], paths
+
+
+def features(text, longest, buckets):
+    """Buckets of a text's runs of up to `longest` words."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+    runs = [" ".join(words[i : i + n]) for n in range(1, longest + 1) for i in range(len(words) - n + 1)]
+    return len(words), [zlib.crc32(r.encode()) % buckets for r in runs]
+
+
+def resample(docs, target, percent, seed, longest, buckets, least_words):
+    """(doc_id, words, features, weight, score, rank) of each (doc_id, text)."""
+    measured = [(d, *features(t, longest, buckets)) for d, t in docs]
+    corpus, wanted = Counter(b for *_, f in measured for b in f), Counter(b for t in target for b in features(t, longest, buckets)[1])
+    total, total_wanted = sum(corpus.values()) + buckets, sum(wanted.values()) + buckets
+    out = []
+    for d, n, found in measured:
+        weight = sum(math.floor(1000 * math.log((wanted[b] + 1) * total / ((corpus[b] + 1) * total_wanted))) for b in found)
+        u = (int(sha256(f"{seed}:{'' if d is None else d}")[:8], 16) + 0.5) / 2**32
+        out.append((d, n, len(found), weight, weight + math.floor(-1000 * math.log(-math.log(u)))))
+    fit = sorted((r for r in out if r[1] >= least_words), key=lambda r: (-r[4], r[0] is not None, r[0] or 0))
+    take = len(fit) * percent // 100
+    ranked = [(*r, i + 1 if i < take else None) for i, r in enumerate(fit)]
+    return ranked + [(*r, None) for r in out if r[1] < least_words]
+
+
+def source_targets(words, weights, limit):
+    """Words wanted of each source, for sources with these numbers of words and weights."""
+    target, open_ = {}, dict(zip(words, weights))
+    left = sum(words.values())
+    while open_:
+        level = left / sum(open_.values())
+        over = [s for s in open_ if words[s] * limit <= level * open_[s]]
+        if not over:
+            return target | {s: level * w for s, w in open_.items()}
+        for s in over:
+            target[s] = words[s] * limit
+            left -= target[s]
+            del open_[s]
+    return target

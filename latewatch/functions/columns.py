@@ -78,3 +78,18 @@ def join_null_safe(left, right, keys, how: str = "inner"):
         c = left[k].eqNullSafe(renamed[f"_rk_{k}"])
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
+def shortest_number(x: Column) -> Column:
+    """Text of a double: the fewest digits that read back as the same value.
+
+    Sizes below 0.0001 or from 1e16 on take an exponent of two digits at least, as in
+    1e-05 and 1e+16; others always have a fraction, as in 250.0.
+    """
+    size, digits = F.abs(x), x.cast("string")
+    plain = F.regexp_replace(digits.cast("decimal(38,21)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    mantissa = F.regexp_replace(F.regexp_extract(digits, r"^[^E]+", 0), r"\.0$", "")
+    power = F.regexp_extract(digits, r"E-?([0-9]+)$", 1)
+    sign = F.when(size < 1, "e-").otherwise("e+")
+    scientific = F.concat(mantissa, sign, F.lpad(power, F.greatest(F.length(power), F.lit(2)), F.lit("0")))
+    return F.when(size == 0, digits).when((size >= 1e16) | (size < 1e-4), scientific).otherwise(plain)

@@ -36,7 +36,7 @@ def merge_order_changes(changes: DataFrame) -> DataFrame:
 
     Values are copied unchanged (nulls, out-of-bound values, plant text).
     """
-    flagged = changes.select(*LINE_COLUMNS, (F.col("change_type") == "D").alias("_deleted"))
+    flagged = changes.select(*LINE_COLUMNS, F.col("change_type").eqNullSafe("D").alias("_deleted"))
     return latest_changes(flagged).filter("NOT _deleted").select(*LINE_COLUMNS)
 
 
@@ -82,14 +82,18 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(features_valid())
 
 
+def checked_changes(changes: DataFrame) -> DataFrame:
+    """Distinct changes other than deletes, with their `errors` (empty if there are none)."""
+    return changes.filter(~F.col("change_type").eqNullSafe("D")).dropDuplicates().withColumn("errors", order_errors())
+
+
 def quarantine_orders(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantined) distinct non-delete change rows.
 
     The quarantine holds po_line_id, updated_at and the errors; valid rows pass
     on unchanged. Together they are exactly the checked rows.
     """
-    checked = changes.filter(F.col("change_type") != "D").dropDuplicates()
-    tagged = checked.withColumn("errors", order_errors())
+    tagged = checked_changes(changes)
     valid = tagged.filter(F.size("errors") == 0).drop("errors")
     quarantined = tagged.filter(F.size("errors") > 0).select("po_line_id", "updated_at", "errors")
     return valid, quarantined

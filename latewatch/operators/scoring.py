@@ -1,67 +1,127 @@
 """Scoring orders with a stored tree ensemble.
 
-The ensemble becomes one Column: every tree is a nested CASE on its node
-thresholds (a value at most the threshold goes left), the margin is the
-weighted sum of the leaves reached, and the score is its logistic function.
-Features are looked up by name, so a model's feature order never matters.
+The trees are summed into tables before any row is read. All thresholds that a table's trees
+test on a feature, sorted, cut its values into ranges; the table holds the trees' total for
+every combination of ranges. Scoring a row then means to count, for each feature, the
+thresholds below its value, and to add up one entry of each table. That is a short
+expression of built-in functions, whatever the number of trees, so it stays small enough for
+Spark to compile. The margin's logistic function is the score. Features are looked up by
+name, so a model's feature order never matters.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from math import prod
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.columns import sigmoid
 from latewatch.sources.model_store import Node, TreeModel
 
-
-def _double_literal(x: float | None) -> str:
-    """Spark SQL text of a double constant that parses back to exactly `x` (NULL for None)."""
-    if x is None:
-        return "CAST(NULL AS DOUBLE)"
-    text = repr(float(x))
-    if text in ("inf", "-inf", "nan"):
-        return f"CAST('{text.replace('inf', 'Infinity').replace('nan', 'NaN')}' AS DOUBLE)"
-    return text if "e" in text else text + "D"
-
-
-def _tree_sql(nodes: dict[int, Node], node_id: int | None, depth: int = 0) -> str:
-    """SQL of one (sub)tree. A branch that reaches a missing node yields NULL, so a
-    broken tree gives a null score instead of a wrong one; a null threshold
-    compares as unknown and, as in SQL, takes the right branch."""
-    if depth > 64:
-        raise ValueError("tree deeper than 64 levels or cyclic")
-    n = nodes.get(node_id) if node_id is not None else None
-    if n is None:
-        return "CAST(NULL AS DOUBLE)"
-    if n.feature is None or n.leaf_value is not None:
-        return _double_literal(n.leaf_value)
-    name = n.feature.replace("`", "``")
-    left = _tree_sql(nodes, n.left_id, depth + 1)
-    right = _tree_sql(nodes, n.right_id, depth + 1)
-    return f"CASE WHEN CAST(`{name}` AS DOUBLE) <= {_double_literal(n.threshold)} THEN {left} ELSE {right} END"
+#: A model whose thresholds give up to this many combinations is one table, a megabyte at most.
+WHOLE_MODEL = 1 << 17
+#: Otherwise its trees are dealt over tables of this size.
+PART_OF_MODEL = 1 << 12
+
+#: A leaf's value, or (feature, threshold, what holds up to the threshold, what holds above it).
+Tree = float | tuple[str, float, "Tree", "Tree"]
+#: The thresholds tested on each feature.
+Cuts = dict[str, set[float]]
+
+
+def _tree(weight: float, nodes: Mapping[int, Node], at: int = 0) -> Tree:
+    node = nodes[at]
+    if node.leaf_value is not None:
+        return weight * node.leaf_value
+    return node.feature, node.threshold, _tree(weight, nodes, node.left_id), _tree(weight, nodes, node.right_id)
+
+
+def _cuts(tree: Tree) -> Cuts:
+    if isinstance(tree, float):
+        return {}
+    feature, threshold, below, above = tree
+    return _merged({feature: {threshold}}, _merged(_cuts(below), _cuts(above)))
+
+
+def _merged(a: Cuts, b: Cuts) -> Cuts:
+    return {f: a.get(f, set()) | b.get(f, set()) for f in a.keys() | b.keys()}
+
+
+def _entries(cuts: Cuts) -> int:
+    return prod(len(c) + 1 for c in cuts.values())
+
+
+def _pieces(tree: Tree, entries: int) -> Iterator[Tree]:
+    """Trees that add up to `tree` and need about `entries` each at most."""
+    if isinstance(tree, float) or _entries(_cuts(tree)) <= entries:
+        yield tree
+        return
+    feature, threshold, below, above = tree
+    for piece in _pieces(below, max(1, entries // 2)):
+        yield feature, threshold, piece, 0.0
+    for piece in _pieces(above, max(1, entries // 2)):
+        yield feature, threshold, 0.0, piece
+
+
+def _filled(tree: Tree, cuts: Mapping[str, list[float]]) -> np.ndarray:
+    """The tree's value for every combination of ranges, with an axis for each feature of `cuts`."""
+    if isinstance(tree, float):
+        return np.full([1] * len(cuts), tree)
+    feature, threshold, below, above = tree
+    shape = [len(c) + 1 if f == feature else 1 for f, c in cuts.items()]
+    up_to = np.arange(max(shape)) <= bisect_left(cuts[feature], threshold)
+    return np.where(up_to.reshape(shape), _filled(below, cuts), _filled(above, cuts))
+
+
+def summed_tables(model: TreeModel, whole: int = WHOLE_MODEL, part: int = PART_OF_MODEL) -> list[tuple[dict[str, list[float]], np.ndarray]]:
+    """Tables whose entries for a row add up to its margin: (sorted thresholds by feature, entries)."""
+    trees = [_tree(weight, nodes) for _, (weight, nodes) in sorted(model.trees.items())]
+    entries = whole if _entries(reduce(_merged, map(_cuts, trees), {})) <= whole else part
+    groups: list[tuple[Cuts, list[Tree]]] = []
+    for tree in trees:
+        for piece in _pieces(tree, entries):
+            own = _cuts(piece)
+            fits = [(_entries(_merged(cuts, own)), i) for i, (cuts, _) in enumerate(groups)]
+            size, best = min(fits, default=(entries + 1, 0))
+            if size > entries:
+                groups.append((own, [piece]))
+            else:
+                groups[best] = _merged(groups[best][0], own), [*groups[best][1], piece]
+    tables = []
+    for cuts, pieces in groups:
+        ordered = {f: sorted(cuts[f]) for f in sorted(cuts)}
+        total = np.zeros([len(c) + 1 for c in ordered.values()])
+        for piece in pieces:
+            total = total + _filled(piece, ordered)
+        tables.append((ordered, total))
+    return tables
 
 
 def margin_sql(model: TreeModel) -> str:
-    """SQL text of the margin: sum over trees (tree 0, the base margin, included)
-    of weight times the leaf reached."""
-    terms = [f"({_double_literal(w)} * {_tree_sql(nodes, 0)})" for _, (w, nodes) in sorted(model.trees.items())]
-    if not terms:
-        return "0.0D"
-    total = terms[0]
-    for t in terms[1:]:
-        total = f"({total} + {t})"
-    return total
+    """SQL text of the margin: the weighted sum of the leaves that a row reaches.
+
+    It is null for a row that lacks a feature which the trees test.
+    """
 
+    def entry(cuts: Mapping[str, list[float]], values: np.ndarray) -> str:
+        place = "0"
+        for feature, thresholds in cuts.items():
+            name = "`" + feature.replace("`", "``") + "`"
+            below = " + ".join(f"CAST({name} > {t!r}D AS INT)" for t in thresholds)
+            place = f"({place}) * {len(thresholds) + 1} + {below}"
+        return f"CAST(split('{' '.join(map(repr, values.ravel().tolist()))}', ' ') AS ARRAY<DOUBLE>)[{place}]"
 
-def margin_expr(model: TreeModel) -> Column:
-    """The margin as one Column, parsed by Spark from SQL text in a single call."""
-    return F.expr(margin_sql(model))
+    return " + ".join(entry(*table) for table in summed_tables(model)) or "0.0D"
 
 
 def risk_score_expr(model: TreeModel) -> Column:
     """Probability of delay: 1 / (1 + exp(-margin))."""
-    return sigmoid(margin_expr(model))
+    return sigmoid(F.expr(margin_sql(model)))
 
 
 def predicted_class(score: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch import contract as C
-from latewatch.functions.columns import is_finite
+from latewatch.functions.columns import is_finite, shortest_number
 
 # Internal column holding the decoded top-level object.
 BODY_MAP = "_body_map"
@@ -24,6 +24,8 @@ _INT_TEXT = r"^[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHITESPACE = " \t\n\r\u000b\u000c"
 _NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
+# a string, a number, or what stands between them in JSON text
+_JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -42,8 +44,21 @@ def decode_body(df: DataFrame, body: str = "body") -> DataFrame:
     return out.withColumn(BODY_MAP, F.when(F.col("parsed"), F.col("_decoded"))).drop("_decoded")
 
 
+def _with_plain_numbers(json: Column) -> Column:
+    """Compact JSON text whose numbers with a fraction or exponent are written in their shortest form."""
+
+    def written(token: Column) -> Column:
+        return F.when(token.rlike(r"^-?[0-9]+[.eE]"), shortest_number(token.try_cast("double"))).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_JSON_TOKEN), F.lit(0)), written), "")
+
+
 def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add `parsed`, `keys` (sorted by code point) and `raw` (key to compact JSON text)."""
+    """Add `parsed`, `keys` (sorted by code point) and `raw` (key to compact JSON text).
+
+    Integers keep their digits; other numbers are written as `shortest_number` does, also
+    inside nested values.
+    """
     out = decode_body(df, body)
     m = F.col(BODY_MAP)
     as_text = F.from_json(F.col(body), "map<string,string>")
@@ -52,7 +67,7 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
         return (
             F.when(F.is_variant_null(x), F.lit("null"))
             .when(F.schema_of_variant(x) == "STRING", F.to_json(x))
-            .otherwise(F.element_at(as_text, k))
+            .otherwise(_with_plain_numbers(F.element_at(as_text, k)))
         )
 
     return out.withColumn("keys", F.when(F.col("parsed"), F.array_sort(F.map_keys(m)))).withColumn(

@@ -41,11 +41,25 @@ def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def split_order_changes(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Check all order-line changes once and write them to `out`: (valid rows unchanged, quarantine).
+
+    The two tables together hold every distinct row that was checked.
+    """
+    changes = read_table(spark, data_dir, "purchase_orders")
+    checked = O.checked_changes(changes).withColumn("valid", F.size("errors") == 0)
+    checked.write.partitionBy("valid").parquet(out)
+    back = spark.read.schema(checked.schema).parquet(out)
+    return back.filter("valid").select(changes.columns), back.filter("NOT valid").select("po_line_id", "updated_at", "errors")
+
+
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-line changes that break the contract, with their errors ('field:type');
-    written as the quarantine table."""
+    """Order-line changes that break the contract, with their errors ('field:type').
+
+    Valid changes are written beside the quarantine, for the jobs that follow."""
     prepare_session(spark)
-    return write_quarantine(spark, data_dir, job_dir(spark, "quarantine_orders") + "/quarantine")
+    _, quarantined = split_order_changes(spark, data_dir, job_dir(spark, "quarantine_orders") + "/changes")
+    return quarantined
 
 
 def _scored_lines(spark: SparkSession, data_dir: str, artifact: str, labelled: bool = False) -> DataFrame:

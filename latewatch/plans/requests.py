@@ -14,10 +14,11 @@ from latewatch import contract as C
 from latewatch.functions.columns import utc_date
 from latewatch.operators import scoring as S
 from latewatch.operators import validation as V
-from latewatch.operators.audit import audit_records_of, json_line
+from latewatch.operators.audit import audit_records_of
 from latewatch.plans import common
 from latewatch.session import prepare_session, job_dir
 from latewatch.sources import model_store as M
+from latewatch.sources.audit_log import append_events, read_events
 from latewatch.sources.tables import read_table
 
 
@@ -77,7 +78,7 @@ def reject_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.reject_unknown_fields(_parsed(spark, data_dir)).select("header_id", "received_at", "extra", F.col("n_extra").cast("int"))
 
 
-VALIDATED_COLUMNS = ("request_id", "header_id", "received_at", "ingested_at", "client", "body", *C.FIELDS, "errors", "valid")
+VALIDATED_COLUMNS = ("request_id", "header_id", "received_at", "ingested_at", "client", *C.FIELDS, "errors", "valid")
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,13 @@ def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated_requests(spark, data_dir).filter(F.col("valid"))
+    """The valid '/predict' rows of `checked_requests`, in one pass.
+
+    A plain filter on `valid` would make Spark validate twice: for the filter and for the values.
+    """
+    checked = checked_requests(spark, data_dir)
+    kept = F.when(F.col("valid"), F.array(F.struct(*checked.columns)))
+    return checked.select(F.explode_outer(kept).alias("row")).where("row is not null").select("row.*")
 
 
 def assign_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +212,7 @@ def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes.filter(F.col("status") != 200).select("request_id", "header_id", "received_at", "client", "status", "errors").write.parquet(
         out + "/quarantine"
     )
-    events = audit_records_of(outcomes.filter(F.col("status") == 200))
-    no_text = F.lit(None).cast("string")
-    json_line(events.withColumns({"revision": no_text, "environment": no_text})).write.partitionBy("event_date").text(out + "/audit_log")
+    append_events(audit_records_of(outcomes.filter(F.col("status") == 200)), out + "/audit_log", "order_requests")
     return outcomes.select(*SCORED_COLUMNS)
 
 
@@ -288,11 +293,16 @@ def ingest_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One audit event per scored (200) request, with the request id assigned."""
+def audit_records(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Append one audit event per scored (200) request to the audit log, and return them as read from it.
+
+    `log` is the log's folder, a new one by default. Loading the same requests again replaces
+    their events. Every event has its request's id, as sent or assigned.
+    """
     m = common.model(spark, data_dir, common.ARTIFACT_1_1, required=False)
-    scored = score_validated(validated_requests(spark, data_dir), m)
-    return audit_records_of(scored.filter(F.col("status") == 200)).drop("event_date")
+    path = log or job_dir(spark, "audit_records") + "/audit_log"
+    append_events(audit_records_of(score_validated(valid_requests(spark, data_dir), m).filter(F.col("status") == 200)), path, "order_requests")
+    return read_events(spark, path).drop("event_date", "revision", "environment")
 
 
 def stamp_model_version(spark: SparkSession, data_dir: str) -> DataFrame:

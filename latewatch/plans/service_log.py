@@ -24,8 +24,9 @@ from latewatch.operators.audit import LOG_COLUMNS, json_line
 from latewatch.operators.sequences import with_previous_ts, with_session_start
 from latewatch.session import prepare_session, job_dir
 from latewatch.sources import model_store as M
+from latewatch.sources.audit_log import append_events, read_events, unreadable_lines
 from latewatch.sources.sinks import idempotent_append
-from latewatch.sources.tables import read_table, schema_of
+from latewatch.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 BASELINE_START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -67,21 +68,16 @@ def ingest_service_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write distinct log rows as JSON lines partitioned by event_date; return the lines as written."""
-    lines = json_line(distinct_log(spark, data_dir))
-    path = job_dir(spark, "audit_log_json") + "/audit_log"
-    lines.write.partitionBy("event_date").text(path)
-    return spark.read.text(path).select("event_date", F.col("value").alias("line"))
-
-
-def read_audit_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON-lines log files back with the log's declared schema (absent keys as null)."""
-    fields = [f for f in schema_of("service_log").fields if f.name not in ("ts", "ingested_at")]
-    from pyspark.sql import types as T
+    """Write distinct log rows as JSON lines by event_date and read them back with the log's types.
 
-    schema = T.StructType([T.StructField("timestamp", T.StringType()), *fields])
-    df = spark.read.schema(schema).json(path)
-    return df.withColumn("ts", F.to_timestamp("timestamp")).drop("timestamp")
+    Returns the lines of the events that were read back. A line that can't be read fails the job.
+    """
+    path = job_dir(spark, "audit_log_json") + "/audit_log"
+    append_events(distinct_log(spark, data_dir), path, "service_log")
+    broken = unreadable_lines(spark, path).count()
+    if broken:
+        raise ValueError(f"{broken} unreadable lines in {path}")
+    return json_line(read_events(spark, path))
 
 
 def health_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:

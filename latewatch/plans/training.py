@@ -128,9 +128,16 @@ def serve_trained_model(spark: SparkSession, data_dir: str, version: str = "1.3.
 
 def check_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored models with their broken trees; one that has any, or no trees, can't serve."""
-    models = M.load_all_models(M.read_registry(spark, data_dir), M.read_trees(spark, data_dir))
-    rows = [(m.artifact_uri, len(m.trees), m.broken_trees(), m.is_complete()) for m in models]
-    return spark.createDataFrame(rows, "artifact_uri string, n_trees bigint, broken_trees array<int>, usable boolean")
+    registry, trees = M.read_registry(spark, data_dir), M.read_trees(spark, data_dir)
+    broken = M.broken_trees(registry, trees).groupBy("artifact_uri").agg(F.array_sort(F.collect_list("tree_id")).alias("broken_trees"))
+    counts = trees.groupBy("artifact_uri").agg(F.countDistinct("tree_id").alias("n_trees"))
+    found = registry.select("artifact_uri").distinct().join(counts, "artifact_uri", "left").join(broken, "artifact_uri", "left")
+    return found.select(
+        "artifact_uri",
+        F.coalesce("n_trees", F.lit(0)).cast("bigint").alias("n_trees"),
+        F.coalesce("broken_trees", F.expr("cast(array() as array<int>)")).alias("broken_trees"),
+        (F.col("n_trees").isNotNull() & F.col("broken_trees").isNull()).alias("usable"),
+    )
 
 
 def training_summary(spark: SparkSession, data_dir: str, version: str = "1.3.0") -> DataFrame:

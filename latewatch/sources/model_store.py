@@ -1,7 +1,7 @@
 """Stored tree models: the registry of artifacts and their node tables.
 
 A model is loaded once per job on the driver: its nodes (a few thousand rows)
-are read and turned into a Column expression. Spark ships that expression with every task, so scoring is a
+are read and summed into the tables of a Column expression. Spark ships that expression with every task, so scoring is a
 projection inside whole-stage codegen with no join, no shuffle and no UDF.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch import contract as C
+from latewatch.functions.columns import is_finite
+from latewatch.session import shared_dir
 from latewatch.sources.tables import read_table, schema_of, table_path
 
 
@@ -21,6 +23,10 @@ class ModelNotFound(LookupError):
     """The requested artifact is not in the registry."""
 
 
+class BrokenModel(ValueError):
+    """The requested artifact has no trees, or some that don't lead every order to a score."""
+
+
 @dataclass(frozen=True)
 class Node:
     feature: str | None
@@ -104,9 +110,9 @@ def registered_artifacts(registry: DataFrame) -> list[str]:
 def load_model(registry: DataFrame, trees: DataFrame, artifact_uri: str, *, required: bool = True) -> TreeModel | None:
     """Load one artifact's metadata and trees.
 
-    A missing artifact raises `ModelNotFound` before any data is read, unless
-    `required` is False, in which case None is returned (serving answers 503). The
-    same goes then for a model whose trees have gaps.
+    A missing artifact raises `ModelNotFound` before any data is read, and one that can't
+    score every order `BrokenModel`: no job writes missing scores. Unless it is `required`,
+    None is returned instead (serving answers 503).
     """
     meta = registry.filter(F.col("artifact_uri") == artifact_uri).limit(2).collect()
     if not meta:
@@ -120,9 +126,43 @@ def load_model(registry: DataFrame, trees: DataFrame, artifact_uri: str, *, requ
     for row in nodes.collect():
         weight, table = model.trees.setdefault(row.tree_id, (row.tree_weight, {}))
         table[row.node_id] = Node(row.feature, row.threshold, row.left_id, row.right_id, row.leaf_value)
-    return model if required or model.is_complete() else None
+    if model.is_complete():
+        return model
+    if required:
+        raise BrokenModel(f"Model artifact {artifact_uri} has broken trees: {model.broken_trees() or 'none at all'}")
+    return None
 
 
 def load_all_models(registry: DataFrame, trees: DataFrame) -> list[TreeModel]:
-    """Every registered artifact, in artifact order."""
-    return [load_model(registry, trees, uri) for uri in sorted(registered_artifacts(registry))]
+    """Every registered artifact that isn't broken, in artifact order."""
+    models = (load_model(registry, trees, uri, required=False) for uri in sorted(registered_artifacts(registry)))
+    return [m for m in models if m is not None]
+
+
+def broken_trees(registry: DataFrame, trees: DataFrame) -> DataFrame:
+    """(artifact_uri, tree_id) of stored trees in which some path from the root doesn't end at a sound leaf.
+
+    A leaf is sound if its value and weight are finite; a test needs a feature of its model, a
+    finite threshold and both children. From the leaves up, each round marks the tests whose
+    children are both marked. What stays unmarked, by a gap or a circle below it, leads nowhere.
+    """
+    shared_dir(trees.sparkSession)  # rounds are checkpointed there
+    tree, at = ["artifact_uri", "tree_id"], ["artifact_uri", "tree_id", "node_id"]
+    known = registry.select("artifact_uri", F.coalesce("features", F.array(*map(F.lit, C.FIELDS))).alias("_known"))
+    leaf = F.col("leaf_value").isNotNull()
+    sound = F.when(leaf, is_finite(F.col("leaf_value")) & is_finite(F.col("tree_weight"))).otherwise(
+        is_finite(F.col("threshold")) & F.array_contains("_known", F.col("feature"))
+    )
+    nodes = trees.join(known, "artifact_uri").withColumn("_sound", F.coalesce(sound, F.lit(False)))
+    nodes = nodes.select(*at, "left_id", "right_id", (leaf & F.col("_sound")).alias("ends"), (~leaf & F.col("_sound")).alias("_open")).checkpoint()
+    marked, before = nodes.where("ends").count(), -1
+    while marked != before:
+        ended = nodes.where("ends").select(*at)
+        left = ended.withColumnsRenamed({"node_id": "left_id"}).withColumn("_left", F.lit(True))
+        right = ended.withColumnsRenamed({"node_id": "right_id"}).withColumn("_right", F.lit(True))
+        joined = nodes.join(left, [*tree, "left_id"], "left").join(right, [*tree, "right_id"], "left")
+        both = F.col("_open") & F.col("_left").isNotNull() & F.col("_right").isNotNull()
+        nodes = joined.withColumn("ends", F.col("ends") | both).select(nodes.columns).checkpoint()
+        marked, before = nodes.where("ends").count(), marked
+    whole = nodes.where("node_id = 0 AND ends").select(*tree)
+    return nodes.select(*tree).distinct().join(whole, tree, "left_anti")

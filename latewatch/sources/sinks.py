@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from latewatch.session import shared_dir
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing has been written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema=None, format: str = "parquet", **options: str) -> DataFrame | None:
+    """The table at `path`, or None when nothing has been written there yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return reader.options(**options).format(format).load(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

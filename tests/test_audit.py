@@ -1,33 +1,85 @@
-"""Audit log JSON lines: one per distinct log row, and an exact round trip."""
+"""The audit log: an exact round trip, repeated batches, and lines cut off by a crash."""
 
+import datetime as dt
 import json
+import os
 from collections import Counter
 
-from latewatch.plans import service_log
+import pytest
+
+from latewatch.plans import requests, service_log
+from latewatch.sources.audit_log import append_events, read_events, unreadable_lines
 from latewatch.sources.tables import schema_of
 
+COLUMNS = [f.name for f in schema_of("service_log").fields if f.name != "ingested_at"]
+
+
+def _bag(df, cols=COLUMNS):
+    return Counter(tuple(tuple(x) if isinstance(x, (list, tuple)) else x for x in r) for r in df.select(*cols).collect())
+
 
-def _bag(df, cols):
-    out = Counter()
-    for r in df.select(*cols).collect():
-        out[tuple(tuple(x) if isinstance(x, (list, tuple)) else x for x in r)] += 1
-    return out
+def _files(folder):
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.startswith("part-")}
 
 
-def test_audit_lines_round_trip(spark, sf001, tmp_path):
+@pytest.fixture
+def events(spark):
+    """Log events made up for the test: two on one day, one on the next, one with text that JSON must escape."""
+    at = dt.datetime(2026, 3, 1, 23, 59, 59, 123456)
+    rows = []
+    for i, name in enumerate(["a", "ä\n\"quoted\"", None]):
+        values = {"ts": at + dt.timedelta(seconds=i * 0.7), "level": "INFO", "request_id": name, "latency_ms": 0.1 + i, "prediction": (1, 1 / 3, 2 / 3, "1.1.0", None)}
+        rows.append(tuple(values.get(f.name) for f in schema_of("service_log").fields))
+    return spark.createDataFrame(rows, schema_of("service_log"))
+
+
+def test_whole_log_round_trip(spark, sf001):
     lines = service_log.audit_log_json(spark, sf001)
-    sample = [json.loads(r.line) for r in lines.limit(50).collect()]
-    for obj in sample:
-        assert list(obj)[:4] == ["timestamp", "level", "logger", "message"]
-        assert all(v is not None for v in obj.values())
-        assert obj["timestamp"].endswith("+00:00")
-    path = str(tmp_path / "lines")
-    lines.select("line").write.text(path)
-    back = service_log.read_audit_json(spark, path)
-    cols = [f.name for f in schema_of("service_log").fields if f.name != "ingested_at"]
-    want = service_log.distinct_log(spark, sf001)
-    assert lines.count() == want.count()
-    assert _bag(back, cols) == _bag(want, cols)
+    for r in lines.limit(50).collect():
+        event = json.loads(r.line)
+        assert list(event)[:4] == ["timestamp", "level", "logger", "message"]
+        assert event["timestamp"].startswith(str(r.event_date)) and event["timestamp"].endswith("+00:00")
+        assert all(v is not None for v in event.values())
+    assert lines.count() == service_log.distinct_log(spark, sf001).count()
+
+
+def test_events_come_back_with_their_types(spark, events, tmp_path):
+    append_events(events, str(tmp_path / "log"), 1)
+    assert _bag(read_events(spark, str(tmp_path / "log"))) == _bag(events)
+    day = dt.date(2026, 3, 2)
+    assert [r.event_date for r in read_events(spark, str(tmp_path / "log"), [day]).collect()] == [day]
+
+
+def test_a_repeated_batch_changes_nothing_and_other_days_stay_untouched(spark, events, tmp_path):
+    log = str(tmp_path / "log")
+    append_events(events, log, "monday")
+    other_day = {f for f in _files(log) if "event_date=2026-03-01" in f}
+    again = events.where("ts >= '2026-03-02'")
+    for _ in range(2):
+        append_events(again, log, "tuesday")
+    assert _bag(read_events(spark, log)) == _bag(events.unionAll(again))
+    assert {f for f in _files(log) if "event_date=2026-03-01" in f} == other_day
+
+
+def test_a_cut_off_line_is_reported_and_the_others_stay(spark, events, tmp_path):
+    log = str(tmp_path / "log")
+    append_events(events, log, 1)
+    folder = os.path.dirname(min(_files(log)))
+    with open(os.path.join(folder, "part-broken.txt"), "w") as f:
+        f.write('{"timestamp": "2026-03-01T10:00:00.000000+00:00", "level": "IN')  # deliberately cut off
+    assert _bag(read_events(spark, log)) == _bag(events)
+    assert [(str(r.event_date), r.batch, r.line[-2:]) for r in unreadable_lines(spark, log).collect()] == [("2026-03-01", "1", "IN")]
+
+
+def test_a_log_without_events_is_empty(spark, tmp_path):
+    assert read_events(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_loading_requests_twice_keeps_one_event_each(spark, sf0001, tmp_path):
+    log = str(tmp_path / "log")
+    first = _bag(requests.audit_records(spark, sf0001, log), ["request_id", "ts", "prediction"])
+    assert first == _bag(requests.audit_records(spark, sf0001, log), ["request_id", "ts", "prediction"])
+    assert None not in {request for request, *_ in first}
 
 
 def test_distinct_log_setting_skips_deduplication(spark, sf001):

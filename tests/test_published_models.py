@@ -50,13 +50,29 @@ def test_published_model_scores_like_the_fit(spark, published):
     assert len({r.risk_score for r in rows}) > 5
 
 
-def test_broken_trees_are_named(spark, published):
-    model = _load(spark, published[0])
-    assert model.is_complete() and model.broken_trees() == []
-    weight, nodes = model.trees[2]
-    model.trees[2] = weight, {i: n for i, n in nodes.items() if i != nodes[0].left_id}
-    model.trees[3] = float("nan"), model.trees[3][1]
-    assert model.broken_trees() == [2, 3] and not model.is_complete()
+def test_broken_trees_are_named(spark):
+    """Trees made up for the test: whole ones, and ones with each kind of fault."""
+    nan, inner, leaf = float("nan"), (C.FIELDS[1], 1.0), (None, None, None, None, 0.5)
+    trees = {
+        0: {0: leaf},
+        1: {0: (*inner, 1, 2, None), 1: leaf, 2: (*inner, 3, 1, None), 3: leaf, 9: (*inner, 8, 8, None)},  # a shared leaf, and a part out of reach
+        2: {0: (*inner, 1, 2, None), 1: leaf},
+        3: {0: (*inner, 1, 2, None), 1: leaf, 2: (*inner, 0, 1, None)},
+        4: {0: ("colour", 1.0, 1, 1, None), 1: leaf},
+        5: {0: (C.FIELDS[1], nan, 1, 1, None), 1: leaf},
+        6: {1: leaf},
+        7: {0: (None, None, None, None, nan)},
+    }
+    nodes = [("m", t, n, *values, 1.0) for t, tree in trees.items() for n, values in tree.items()]
+    registry = spark.createDataFrame([("m", None, None, None, None, None), ("bare", "1", None, None, None, None)], schema_of("model_registry"))
+    table = spark.createDataFrame(nodes, schema_of("model_trees"))
+    assert sorted(r.tree_id for r in M.broken_trees(registry, table).collect()) == [2, 3, 4, 5, 6, 7]
+    model = M.TreeModel("m", None, None, False, {t: (1.0, {n: M.Node(*v) for n, v in tree.items()}) for t, tree in trees.items()})
+    assert model.broken_trees() == [2, 3, 4, 5, 6, 7] and not model.is_complete()
+    for artifact in ("m", "bare"):
+        assert M.load_model(registry, table, artifact, required=False) is None
+        with pytest.raises(M.BrokenModel):
+            M.load_model(registry, table, artifact)
 
 
 def test_reports_on_requests(spark, published):

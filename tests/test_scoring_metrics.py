@@ -13,6 +13,7 @@ from latewatch.operators import scoring as S
 from latewatch.operators.sequences import with_session_start
 from latewatch.operators.split import class_quotas, stratified_split
 from latewatch.plans import common
+from latewatch.sources.model_store import Node, TreeModel
 
 
 def _walk(model, row):
@@ -39,6 +40,34 @@ def test_scores_equal_tree_walk(spark, sf0001, artifact):
         assert r.confidence == max(r.risk_score, 1 - r.risk_score)
 
 
+def test_many_small_tables_add_up_to_the_model(spark):
+    """A made-up ensemble with many thresholds, also cut into tables far smaller than its trees."""
+    rnd = random.Random(3)
+
+    def tree(depth):
+        if depth == 0 or rnd.random() < 0.1:
+            return {0: Node(None, None, None, None, rnd.uniform(-1, 1))}
+        below, above = tree(depth - 1), tree(depth - 1)
+        nodes = {0: Node(rnd.choice(C.FIELDS), round(rnd.uniform(0, 20), 1), 1, 1 + len(below), None)}
+        for first, part in ((1, below), (1 + len(below), above)):
+            moved = {i + first: n for i, n in part.items()}
+            nodes |= {i: n if n.feature is None else Node(n.feature, n.threshold, n.left_id + first, n.right_id + first, None) for i, n in moved.items()}
+        return nodes
+
+    model = TreeModel("m", "1", None, True, {i: (0.3, tree(6)) for i in range(12)})
+    rows = [(i, *(round(rnd.uniform(0, 20), 1) for _ in C.FIELDS)) for i in range(200)]
+    lines = spark.createDataFrame(rows, ["id", *C.FIELDS])
+    want = [_walk(model, dict(zip(["id", *C.FIELDS], r))) for r in rows]
+    got = [r.risk_score for r in S.score(lines, model).orderBy("id").collect()]
+    assert got == pytest.approx(want, abs=1e-12)
+    for whole, part in ((1 << 17, 1 << 12), (0, 64)):
+        tables = S.summed_tables(model, whole, part)
+        for r in rows[:50]:
+            values = dict(zip(["id", *C.FIELDS], r))
+            margin = sum(t[tuple(sum(values[f] > c for c in cuts[f]) for f in cuts)] for cuts, t in tables)
+            assert 1 / (1 + math.exp(-margin)) == pytest.approx(want[r[0]], abs=1e-12)
+
+
 def _frame(spark, labels, scores, pred=None):
     rows = [(int(y), float(s), int(s >= 0.5)) for y, s in zip(labels, scores)]
     return spark.createDataFrame(rows, "label int, score double, pred int")

@@ -166,6 +166,15 @@ def test_parse_matches_python_reencoding(spark, sf001):
         assert dict(r.raw) == {k: json.dumps(v, separators=(",", ":"), ensure_ascii=False) for k, v in obj.items()}
 
 
+def test_numbers_are_written_in_their_shortest_form(spark):
+    """Bodies made up for the test; nested values and text that looks like numbers included."""
+    numbers = ["12.50", "250.0", "2.5e2", "0.0005", "12345678.9", "1e-05", "0.0001", "1e16", "1e15", "-1.5E+300", "-0.00001234", "0.0", "-0.0", "7", "123456789012345678901", "0.1"]
+    bodies = [f'{{"x": {n}, "y": [{n}, {{"z 1.50": "1.50 \\" 2e5", "n": {n}}}], "s": "1.50"}}' for n in numbers]
+    rows = V.parse_requests(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    for r in rows:
+        assert dict(r.raw) == {k: json.dumps(v, separators=(",", ":")) for k, v in json.loads(r.body).items()}
+
+
 def test_step_operators_on_hand_cases(spark):
     # request bodies made up for the test
     bodies = [

@@ -1,8 +1,10 @@
 """Find documents that hold passages of a benchmark, edited ones too.
 
-Every three-word phrase of the benchmark is a seed, so that a copy is noticed as long as
-an edit left three of its words in a row anywhere. Where a seed occurs in a document, the
-item is aligned with the words around it (Smith-Waterman over words): the score is the
+Seeds are the benchmark's three-word phrases, so that a copy is noticed as long as an edit
+left three of its words in a row anywhere. Phrases that few items have are seeds on their
+own. A common one, such as "one of the", would suggest most items wherever it occurs, so it
+counts only together with another common one at the same distance as in the item. Where a
+seed occurs in a document, the item is aligned with the words around it (Smith-Waterman over words): the score is the
 share of the item that the passage repeats, less what was changed. A long item can also
 be quoted in part: a passage worth PASSAGE_WORDS unchanged words counts, whatever its share.
 
@@ -21,9 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from latewatch.llm.bytes import Words, slices
+from latewatch.llm.bytes import Words, mix, slices
 
 PHRASE = 3
+#: A phrase that occurs more often than this in a block of items is common.
+RARE = 16
+#: Words from one common phrase to the next one that may confirm it.
+APART = range(PHRASE, 3 * PHRASE)
 PASSAGE_WORDS = 13
 BLOCK_CHARACTERS = 32_000_000
 MISMATCH = 0.5
@@ -42,10 +48,34 @@ class _Items:
         self.at = np.flatnonzero(whole)
         self.phrase = phrase[self.at]
 
-    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
-        """All phrases in order, and the word at which each begins."""
-        order = np.argsort(self.phrase, kind="stable")
-        return self.phrase[order], self.at[order]
+    def seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All seeds in order, the word at which each begins, and the common phrases in order."""
+        # items with equal texts are one here: all of them are to be found
+        first = {self.words[a:b].tobytes(): a for a, b in zip(self.first[-2::-1].tolist(), self.first[:0:-1].tolist())}
+        once = np.isin(self.first[np.searchsorted(self.first, self.at, side="right") - 1], list(first.values()))
+        phrases, many = np.unique(self.phrase[once], return_counts=True)
+        common = phrases[many > RARE]
+        is_common = np.isin(self.phrase, common)
+        pairs, pair_at = _pairs(self.phrase[is_common], self.at[is_common], self.first)
+        seeds, at = np.concatenate([self.phrase[~is_common], pairs]), np.concatenate([self.at[~is_common], pair_at])
+        order = np.argsort(seeds, kind="stable")
+        return seeds[order], at[order], common
+
+
+def _pairs(phrase: np.ndarray, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of two phrases and their distance, for phrases APART in one text, and where the first begins.
+
+    `at` rises; `first` is the first word of each text.
+    """
+    text = np.searchsorted(first, at, side="right")
+    hashes, places = [phrase[:0]], [at[:0]]
+    for apart in APART:
+        other = np.searchsorted(at, at + apart)
+        found = np.flatnonzero(other < len(at))
+        found = found[(at[other[found]] == at[found] + apart) & (text[other[found]] == text[found])]
+        hashes.append(mix(mix(phrase[found] + np.uint64(apart)) + phrase[other[found]]))
+        places.append(at[found])
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 class _Lookup:
@@ -94,12 +124,15 @@ def _padded(values: np.ndarray, start: np.ndarray, end: np.ndarray, pad: int) ->
 
 
 def _copies(
-    words: Words, items: _Items, seeds: _Lookup, seed_word: np.ndarray, threshold: float
+    words: Words, items: _Items, seeds: _Lookup, seed_word: np.ndarray, common: _Lookup, threshold: float
 ) -> Iterator[tuple[int, int, float, int, int]]:
     """(row, item, score, first word, last word + 1) of each copy among the alignments that seeds suggest."""
     phrase, whole = words.ngrams(PHRASE)
-    at, seed = seeds.find(phrase)
-    at, seed = at[whole[at]], seed[whole[at]]
+    phrase, places = phrase[whole], np.flatnonzero(whole)
+    often = common.find(phrase)[0]
+    pairs, pair_at = _pairs(phrase[often], places[often], words.first)
+    at, seed = seeds.find(np.concatenate([phrase, pairs]))
+    at = np.concatenate([places, pair_at])[at]
     if not len(at):
         return
     row = np.searchsorted(words.first, at, side="right") - 1
@@ -169,14 +202,14 @@ def find_copies(
 
 
 def _find_block(source: DataFrame, items: _Items, schema: T.StructType, threshold: float) -> DataFrame:
-    seed_phrases, seed_word = items.seeds()
-    seeds = _Lookup(seed_phrases)
+    seed_hashes, seed_word, common_phrases = items.seeds()
+    seeds, common = _Lookup(seed_hashes), _Lookup(common_phrases)
     item_type = to_arrow_type(schema["item_id"].dataType)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for row, i, score, first, end in _copies(Words(batch.column("text")), items, seeds, seed_word, threshold):
+            for row, i, score, first, end in _copies(Words(batch.column("text")), items, seeds, seed_word, common, threshold):
                 if (score, -first, end) > best.get((row, i), (0, 0, 0)):
                     best[row, i] = score, -first, end
             rows, which = [k[0] for k in best], [items.ids[k[1]] for k in best]

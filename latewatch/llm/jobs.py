@@ -78,7 +78,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur elsewhere too."""
     found = repeats.repeated_passages(read_table(spark, data_dir, "documents"), least=400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256", "kept_text")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import cache
@@ -19,6 +20,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,32 +34,51 @@ END_OF_DOCUMENT = 2
 PIECES_PER_NUMBERING_TASK = 200_000
 
 
+#: A run of white space from which on a text is left to the slower of two equal encoders.
+LONG_GAP = 50_000
+
+
 @cache
 def byte_tokenizer(folder: str) -> tiktoken.Encoding:
     """The byte-level tokenizer `byte_bpe_50k` in `folder`, loaded once per process."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
+
+
+@cache
+def _steady_tokenizer(folder: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    """The ids that `byte_bpe_50k.json` gives a text; the name of its added token counts as that token.
+
+    `tiktoken` finds the same ids several times faster, but its pattern matcher breaks off at
+    hundreds of thousands of blanks in a row.
+    """
+    if len(text) >= LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
+        return _steady_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return byte_tokenizer(folder).encode(text, allowed_special="all")
 
 
 def token_pieces(
-    docs: DataFrame, tokenizers: str, key: str = "doc_id", text: str = "text", length: int = 1024, with_ids: bool = True
+    docs: DataFrame, vocabularies: str, key: str = "doc_id", text: str = "text", length: int = 1024, with_ids: bool = True
 ) -> DataFrame:
     """Each document's token ids and an end mark, in pieces of at most `length` ids.
 
     A long document is cut so that only its first piece may be shorter than `length`.
-    A null or empty text is the end mark alone. `ids` is null unless `with_ids`.
+    `vocabularies` is the folder of the tokenizer's files. A null or empty text is the end mark alone. `ids` is null unless `with_ids`.
     """
     key_type = docs.schema[key].dataType
     schema = T.StructType([T.StructField("doc_id", key_type)]).add("piece", "integer").add("start", "long").add("length", "long")
     schema = schema.add("ids_crc32", "long").add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(tokenizers).encode_ordinary
         for batch in slices(batches, "text"):
             row, piece, start, size, crc, ids = [], [], [], [], [], []
             for i, value in enumerate(batch.column("text")):
-                tokens = np.array([*encode(value.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                tokens = np.array([*token_ids(value.as_py() or "", vocabularies), END_OF_DOCUMENT], "<u4")
                 cuts = [0, *range(len(tokens) % length or length, len(tokens) + 1, length)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     row.append(i)
@@ -150,6 +171,6 @@ def pack(pieces: DataFrame, length: int = 1024) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizers: str, length: int = 1024, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabularies: str, length: int = 1024, with_ids: bool = True) -> DataFrame:
     """Tokenise `docs` (doc_id, text) and pack all of them."""
-    return pack(stored(token_pieces(docs, tokenizers, length=length, with_ids=with_ids), "token-pieces"), length)
+    return pack(stored(token_pieces(docs, vocabularies, length=length, with_ids=with_ids), "token-pieces"), length)

@@ -227,23 +227,20 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     merged[-1]["end"] = max(merged[-1]["end"], span[1])
                 else:
                     merged.append({"start": span[0], "end": span[1]})
-            kept, at = hashlib.sha256(), 0
-            for span in merged:
-                kept.update(data[at : span["start"]])
-                at = span["end"]
-            kept.update(data[at:])
-            out.append((len(data), merged, kept.hexdigest()))
-        sizes, spans, kept = zip(*out)
+            edges = [0, *(edge for span in merged for edge in (span["start"], span["end"])), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((len(data), merged, hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
+        sizes, spans, digests, kept = zip(*out)
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept)]
-        yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept_sha256"])
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(digests), pa.array(kept, pa.string())]
+        yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept_sha256", "kept_text"])
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Bytes of each text that belong to a passage of `least` bytes found elsewhere too.
 
-    Returns doc_id, n_bytes, `spans` (byte ranges, apart from each other) and the SHA-256 of
-    the bytes outside them. "Elsewhere" is any other place, in the same text or another row;
+    Returns doc_id, n_bytes, `spans` (byte ranges, apart from each other), the SHA-256 of the
+    bytes outside them, and these as text (a character cut in two becomes a mark for that). "Elsewhere" is any other place, in the same text or another row;
     passages don't cross texts. A null text is empty, and rows that repeat each other are
     copies. `least` is at least twice GRAM.
     """
@@ -286,5 +283,5 @@ def repeated_passages(docs: DataFrame, least: int = LEAST, key: str = "doc_id",
     )
     id_type = source.schema["doc_id"].dataType.simpleString()
     return source.join(spans, ["k1", "k2"], "left").select("doc_id", "text", "spans").mapInArrow(
-        _remove, f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept_sha256 string"
+        _remove, f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept_sha256 string, kept_text string"
     )

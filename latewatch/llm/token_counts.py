@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latewatch.llm.bytes import slices
-from latewatch.llm.packing import byte_tokenizer
+from latewatch.llm.packing import byte_tokenizer, token_ids
 
 #: Who gets a token that lies in several sections: the one where it begins, the one where
 #: it ends, or the one that holds most of its characters (the first of equals).
@@ -62,14 +62,16 @@ def count_tokens(
         tokenizer = byte_tokenizer(tokenizers)
         size_of = np.array([len(t) for t in tokenizer.token_byte_values()])
         rank = np.array([tokenizer.encode_single_token(t) for t in tokenizer.token_byte_values()])
-        sizes = np.zeros(rank.max() + 1, np.int64)
+        sizes = np.zeros(tokenizer.n_vocab, np.int64)
         sizes[rank] = size_of
+        for name in tokenizer.special_tokens_set:
+            sizes[tokenizer.encode_single_token(name)] = len(name)
         for batch in slices(batches, "text"):
             rows, parts = [], []
             for i, value in enumerate(batch.column("text")):
                 body = value.as_py() or ""
                 data = np.frombuffer(body.encode(), np.uint8)
-                tokens = np.array(tokenizer.encode_ordinary(body), np.int64)
+                tokens = np.array(token_ids(body, tokenizers), np.int64)
                 characters = np.zeros(len(data) + 1, np.int64)  # that begin before each byte
                 np.cumsum((data & 0xC0) != 0x80, out=characters[1:])
                 end_byte = np.cumsum(sizes[tokens])

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.llm.bytes import slices
@@ -24,6 +24,7 @@ MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RANGE_BYTES = 32 << 20
+MOST_TASKS = 100_000
 READ_BYTES = 1 << 20
 FEED_BYTES = 1 << 13
 
@@ -156,6 +157,11 @@ def records_in(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
         tail.drop(member[1] if record else 1)
 
 
+def readable_uri(path: Column) -> Column:
+    """A path as Spark names it, in the form that Arrow opens: local ones with three slashes, S3 by its plain scheme."""
+    return F.regexp_replace(F.regexp_replace(path, "^file:/+", "file:///"), "^s3[an]://", "s3://")
+
+
 def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Rows of RECORD for every record of the files under `path`, in any order."""
 
@@ -181,13 +187,14 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
     starts = files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start"))
-    # Hadoop writes local paths with one slash
     ranges = starts.select(
-        F.regexp_replace("path", "^file:/+", "file:///").alias("path"),
+        readable_uri(F.col("path")).alias("path"),
         "start",
         F.least(F.col("start") + range_bytes, "length").alias("end"),
     )
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # with a number of its own, Spark doesn't merge these tiny rows into one task
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORD)
 
 
 def page_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:

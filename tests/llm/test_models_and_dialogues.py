@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from latewatch.llm import conversations, decontamination, quality_classifier, quality_rules
+from latewatch.llm.store import stored
 from latewatch.sources.tables import read_table
 
 TURNS = "conv_id long, turn int, role string, text string, speaker string"
@@ -90,7 +91,7 @@ def test_estimation_finds_the_rule_that_guesses():
 
 
 def test_learned_votes_reject_symbol_junk(spark, sf001):
-    counts = quality_rules.text_counts(read_table(spark, sf001, "documents"), ["doc_id"]).localCheckpoint()
+    counts = stored(quality_rules.text_counts(read_table(spark, sf001, "documents"), ["doc_id"]), "text-counts")
     judged = quality_rules.judge(counts).where("not base_failed").join(read_table(spark, sf001, "labels"), "doc_id")
     rows = judged.select("quality", "kept").collect()
     assert {r.quality for r in rows} == {0, 1} and all(r.kept == (r.quality == 1) for r in rows)
@@ -126,6 +127,47 @@ def test_copies_with_every_fifth_word_changed(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(30)]
 
 
+def _copies(spark, texts, items):
+    docs, bench = ([(i, " ".join(t)) for i, t in enumerate(rows)] for rows in (texts, items))
+    schema = "{} long, text string"
+    found = decontamination.find_copies(spark.createDataFrame(docs, schema.format("doc_id")), spark.createDataFrame(bench, schema.format("item_id")))
+    return {(r.doc_id, r.item_id): r.score for r in found.collect()}
+
+
+def test_common_phrases_seed_only_together():
+    """Each of many made-up items holds the same phrase; a text full of it suggests none of them."""
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(9000)}" for _ in range(15)] + ["one", "of", "the"] + [f"w{rng.randrange(9000)}" for _ in range(15)] for _ in range(1000)]
+    block = decontamination._Items(list(range(1000)), [" ".join(i) for i in items])
+    seeds, word, common = block.seeds()
+    assert len(common) == 1 and not np.isin(common, seeds).any()
+    assert len(seeds) == len(word) == 1000 * 31 - 1000
+
+
+def test_copies_equal_brute_force_alignment(spark):
+    """Items made up from few phrases that all are common, copied with every fifth word changed or not at all."""
+    rng = random.Random(12)
+    phrases = [[f"p{i}", f"q{i}", f"r{i}", f"s{i}", f"t{i}"] for i in range(12)]
+    items = [[w for _ in range(8) for w in rng.choice(phrases)] for _ in range(60)]
+    items += [items[0]] * 3
+    edited = [[w if i % 5 else "new" for i, w in enumerate(item)] for item in items[:20]]
+    texts = [["x"] * 5 + t + ["y"] * 5 for t in [*edited, *items[20:30]]] + [["z"] * 60]
+
+    def score(item, text):
+        row, best = [0.0] * (len(text) + 1), 0.0
+        for a in item:
+            new = [0.0]
+            for j, b in enumerate(text):
+                new.append(max(0.0, row[j] + (1 if a == b else -decontamination.MISMATCH), row[j + 1] - decontamination.GAP, new[j] - decontamination.GAP))
+            row, best = new, max(best, *new)
+        return best
+
+    want = {(i, k) for i, t in enumerate(texts) for k, item in enumerate(items) if (s := score(item, t)) >= len(item) / 2 or s >= 13}
+    found = set(_copies(spark, texts, items))
+    assert found <= want and len(found) >= 0.9 * len(want)
+    assert {(0, 0), (0, 60), (0, 61), (0, 62)} <= found and {(20 + i, 20 + i) for i in range(10)} <= found
+
+
 def test_quotes_of_long_benchmark_items(spark):
     rng = random.Random(6)
     items = [[f"w{rng.randrange(3000)}" for _ in range(n)] for n in (250, 59, 59)]
@@ -147,3 +189,25 @@ def test_pipeline_stages_keep_the_columns(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
     assert os.environ["TOKENIZER_DIR"] and packed.where("offset + length > 1024").count() == 0
+
+
+def test_pipeline_judges_rows_not_ids(spark, tmp_path):
+    """Made-up documents: ids repeat or are missing, rows repeat, and a column is named like one of the labels."""
+    rng = random.Random(2)
+    prose = [" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(4)]
+    item = " ".join(f"b{i}" for i in range(30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    schema = "doc_id long, text string, n_chars int, quality string"
+    rows = [(5, prose[0]), (6, prose[1]), (5, prose[1]), (7, prose[2]), (7, prose[2]), (None, prose[3]), (None, prose[0]), (None, item), (8, None)]
+    docs = spark.createDataFrame([(i, t, len(t or ""), "own") for i, t in rows], schema)
+    good, unique, clean, safe = (stage for _, stage in corpus_pipeline.STAGES[:-1])
+    assert good(spark, docs, str(tmp_path)).count() == len(rows)  # without labels nothing is bad
+    once = unique(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in once.where("text is not null").collect()) == sorted([*prose, item])
+    left = clean(spark, once, str(tmp_path))
+    assert sorted(r.text for r in left.where("text is not null").collect()) == sorted(prose)
+    assert left.where("text is null").count() == 1
+    for stage in (good, unique, clean, safe):
+        none = stage(spark, docs.limit(0), str(tmp_path))
+        assert none.columns == docs.columns and none.count() == 0

@@ -2,6 +2,12 @@
 
 Each stage takes what the one before it kept, as a table of documents, and returns what
 it keeps with the same columns; the last one returns packed pieces.
+
+Every row is judged by its own text. Ids may be missing or repeated: stages that drop rows
+number them first, so a document never goes because of another one with its id. Rows that
+repeat each other are copies, of which one stays. A null text has no words: it is kept until
+the quality stage finds it bad, and packs as an end mark alone. Further columns are carried
+along, whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,21 +30,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     measured = docs.withColumn("_statistics", quality_classifier.statistics(F.col("text")))
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    labelled = stored(measured.join(labels, "doc_id").select("_statistics", "quality"), "labelled-statistics")
+    labelled = stored(measured.select("doc_id", "_statistics").join(labels, "doc_id").select("_statistics", "quality"), "labelled-statistics")
     model = quality_classifier.fit(labelled, "_statistics", "quality")
     return measured.where(quality_classifier.score(model, F.col("_statistics")) >= 0.5).select(docs.columns)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row, in a table, where it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    copies = near_duplicates.near_duplicates(rows, shingle_words=5, percent=80, key="_row").where("not kept")
+    return rows.join(copies.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark, changed or not."""
-    copies = decontamination.find_copies(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    copies = decontamination.find_copies(rows, read_table(spark, sf_dir, "benchmark"), key="_row")
+    return rows.join(copies.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

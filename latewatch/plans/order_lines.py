@@ -184,7 +184,32 @@ def score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     new = common.model(spark, data_dir, common.ARTIFACT_1_1)
     lines = common.valid_current_lines(spark, data_dir)
     # both models score the same row in one projection: no self-join, no shuffle
-    both = lines.select(S.risk_score_expr(old).alias("old"), S.risk_score_expr(new).alias("new"))
+    return shift_by_band(lines.select(S.risk_score_expr(old).alias("old"), S.risk_score_expr(new).alias("new")))
+
+
+def store_predictions(predictions: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Store predictions as catalog table `table` in `path`, bucketed by order line for joins with others.
+
+    Tables with equal numbers of buckets join without a shuffle; a large one wants buckets
+    that fit a task each.
+    """
+    writer = predictions.repartition(buckets, "po_line_id").write.bucketBy(buckets, "po_line_id").sortBy("po_line_id")
+    writer.option("path", path).saveAsTable(table)
+
+
+def stored_score_shift(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """Score change and class flips between two stored prediction tables, on the lines that both hold.
+
+    For scores that are no longer to be had from one row, as when the old model or the lines'
+    former values are gone.
+    """
+    before = spark.table(old).select("po_line_id", F.col("risk_score").alias("old"))
+    after = spark.table(new).select("po_line_id", F.col("risk_score").alias("new"))
+    return shift_by_band(before.join(after.hint("merge"), "po_line_id"))
+
+
+def shift_by_band(both: DataFrame) -> DataFrame:
+    """Differences between the scores `old` and `new`, by band of the old one."""
     band = F.when(F.col("old") < 0.3, "low").when(F.col("old") < 0.7, "medium").when(F.col("old").isNotNull(), "high")
     delta = F.col("new") - F.col("old")
     old_c, new_c = S.predicted_class(F.col("old")), S.predicted_class(F.col("new"))

@@ -25,6 +25,7 @@ from latewatch.operators.sequences import with_previous_ts, with_session_start
 from latewatch.session import prepare_session, job_dir
 from latewatch.sources import model_store as M
 from latewatch.sources.audit_log import append_events, read_events, unreadable_lines
+from latewatch.sources.request_index import days_of_requests, request_key
 from latewatch.sources.sinks import idempotent_append
 from latewatch.sources.tables import read_table
 
@@ -98,31 +99,39 @@ def health_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_
     )
 
 
-def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "disputes").withColumn(
-        "_key", F.lower(F.trim(F.col("request_id"), F.lit(" \t\n\r\u000b\u000c")))
-    )
-
-
 def _disputed_predictions(preds: DataFrame, disputes: DataFrame) -> DataFrame:
-    """Predictions whose lower-cased request id some dispute names.
+    """Predictions whose request some dispute names, with their `_key`.
 
     Spark broadcasts the distinct keys if they turn out small, and else shuffles both sides.
     """
-    keys = disputes.filter(F.col("_key").isNotNull()).select(F.col("_key").alias("_dkey")).distinct()
-    return preds.join(keys, preds["_pkey"] == keys["_dkey"], "left_semi")
+    keys = disputes.filter(F.col("_key").isNotNull()).select("_key").distinct()
+    return preds.withColumn("_key", F.lower("request_id")).join(keys, "_key", "left_semi")
 
 
-def trace_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each dispute, every logged prediction of its request (version, revision, score, time)."""
-    preds = predictions(spark, data_dir).select(
-        F.lower("request_id").alias("_pkey"), "request_id", "ts", "model_version", "revision",
+def traced(disputes: DataFrame, preds: DataFrame) -> DataFrame:
+    """For each dispute, every prediction of its request (version, revision, score, time), or one row of nulls."""
+    named = disputes.select("dispute_id", request_key(F.col("request_id")).alias("_key"))
+    served = preds.select(
+        "request_id", "ts", "model_version", "revision",
         F.col("prediction.risk_score").alias("risk_score"), F.col("prediction.delay_risk").alias("delay_risk"),
     )
-    d = _disputes(spark, data_dir).select("dispute_id", "_key")
-    hits = _disputed_predictions(preds, d)
-    joined = d.join(hits, d["_key"] == hits["_pkey"], "left")
-    return joined.select("dispute_id", "request_id", "ts", "model_version", "revision", "risk_score", "delay_risk")
+    return named.join(_disputed_predictions(served, named), "_key", "left").drop("_key")
+
+
+def trace_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model version and revision gave which score to each disputed request, and when."""
+    return traced(read_table(spark, data_dir, "disputes"), predictions(spark, data_dir))
+
+
+def trace_in_loaded_log(spark: SparkSession, disputes: DataFrame, log: str, index: str) -> DataFrame:
+    """As `trace_predictions`, from a log loaded by days and the index of its requests.
+
+    Only the days on which the disputed requests have events are read.
+    """
+    keys = disputes.select(request_key(F.col("request_id")).alias("request_key"))
+    days = days_of_requests(spark, index, keys)
+    rows = spark.read.parquet(log).where(F.col("event_date").isin(days) & (F.col("input_schema") == C.PREDICT_SCHEMA))
+    return traced(disputes, rows)
 
 
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,10 +197,9 @@ def dispute_rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disputes per thousand served predictions for each model version."""
     p = predictions(spark, data_dir)
     served = p.groupBy("model_version").agg(F.countDistinct("request_id").alias("n_predictions"))
-    d = _disputes(spark, data_dir).filter(F.col("_key").isNotNull()).select("dispute_id", "_key")
-    keyed = p.filter(F.col("request_id").isNotNull()).select(F.lower("request_id").alias("_pkey"), "model_version")
-    pairs = _disputed_predictions(keyed, d).distinct()
-    matched = d.join(pairs, d["_key"] == pairs["_pkey"], "inner").select("model_version", "dispute_id").distinct()
+    d = read_table(spark, data_dir, "disputes").select("dispute_id", request_key(F.col("request_id")).alias("_key"))
+    pairs = _disputed_predictions(p.select("request_id", "model_version"), d).select("_key", "model_version").distinct()
+    matched = d.join(pairs, "_key").select("model_version", "dispute_id").distinct()
     disputed = matched.groupBy("model_version").agg(F.count(F.lit(1)).alias("n_disputed"))
     from latewatch.functions.columns import join_null_safe
 
@@ -337,60 +345,52 @@ def health_probe_gaps(spark: SparkSession, data_dir: str, top: int = 10) -> Data
 _INFERENCE = r"^Inference completed latency_ms=([0-9.]+) delay_risk=([0-9]+) risk_score=([0-9.]+)"
 
 
-def inference_line_recovery(spark: SparkSession, data_dir: str, window_seconds: int = 10) -> DataFrame:
-    """Recover latency, class and score from the unkeyed model lines and pair each with its prediction event.
+def inference_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover latency, class and score from the unkeyed model lines and pair each with its prediction event."""
+    return paired_model_lines(distinct_log(spark, data_dir))
+
 
-    A model line is written just before its request's prediction event, by the
-    same revision, with the score rounded to 4 places. Each line is paired with
-    the nearest later prediction of the same revision, environment, class and
-    rounded score within `window_seconds`; lines with no such event stay unpaired.
-    Candidates meet on (revision, environment, class, score, time bucket), so a
-    common score never pairs a line with events far away in time.
+def paired_model_lines(log: DataFrame) -> DataFrame:
+    """Each model line of the log with the prediction event that followed it.
+
+    A model line is written just before its request's prediction event, by the same revision,
+    with the score rounded to 4 places. Each line is paired with the next prediction of the
+    same revision, environment, class and rounded score, however much later it comes:
+    `wait_seconds` tells how long that took. Lines that no such event follows stay unpaired.
+
+    Lines and events are put in order day by day, so that a common score is spread over many
+    tasks; a line without an event on its own day takes the first one of a later day.
     """
-    log = distinct_log(spark, data_dir)
+    same = ["revision", "environment", "delay_risk", "risk_score_4dp"]
     lines = log.filter((F.col("logger") == "app.model") & F.col("message").rlike(_INFERENCE)).select(
-        F.col("ts").alias("line_ts"),
+        "ts",
         "revision",
         "environment",
-        F.regexp_extract("message", _INFERENCE, 1).cast("double").alias("model_latency_ms"),
         F.regexp_extract("message", _INFERENCE, 2).cast("int").alias("delay_risk"),
         F.regexp_extract("message", _INFERENCE, 3).cast("double").alias("risk_score_4dp"),
+        F.regexp_extract("message", _INFERENCE, 1).cast("double").alias("model_latency_ms"),
     )
-    step = window_seconds * 1_000_000
-    lines = lines.withColumn(
-        "_line_id", F.sha2(F.concat_ws("|", "line_ts", "revision", "environment", "model_latency_ms", "delay_risk", "risk_score_4dp"), 256)
-    )
-    lines_b = lines.withColumn("_b", F.explode(F.array(F.floor(F.unix_micros("line_ts") / step), F.floor(F.unix_micros("line_ts") / step) + 1)))
-    preds = log.filter(F.col("input_schema") == C.PREDICT_SCHEMA).select(
-        F.col("ts").alias("pred_ts"),
-        F.col("revision").alias("_r"),
-        F.col("environment").alias("_e"),
-        "request_id",
-        F.col("prediction.delay_risk").alias("_dr"),
-        F.round(F.col("prediction.risk_score"), 4).alias("_s4"),
-        F.col("prediction.risk_score").alias("risk_score"),
-        F.col("latency_ms").alias("request_latency_ms"),
-    ).withColumn("_b", F.floor(F.unix_micros("pred_ts") / step))
-    cond = (
-        (lines_b["revision"] == preds["_r"])
-        & (lines_b["environment"] == preds["_e"])
-        & (lines_b["delay_risk"] == preds["_dr"])
-        & (lines_b["risk_score_4dp"] == preds["_s4"])
-        & (lines_b["_b"] == preds["_b"])
-        & (preds["pred_ts"] >= lines_b["line_ts"])
-        & (seconds_between(preds["pred_ts"], lines_b["line_ts"]) <= F.lit(float(window_seconds)))
-    )
-    cand = lines_b.join(preds, cond, "left")
-    best = cand.groupBy("_line_id", "line_ts", "revision", "environment", "model_latency_ms", "delay_risk", "risk_score_4dp").agg(
-        F.min_by(
-            F.struct("request_id", "pred_ts", "risk_score", "request_latency_ms"),
-            F.when(F.col("pred_ts").isNotNull(), F.struct("pred_ts", "request_id")),
-        ).alias("p")
+    event = F.struct(F.col("ts").alias("pred_ts"), "request_id", F.col("prediction.risk_score").alias("risk_score"), F.col("latency_ms").alias("request_latency_ms"))
+    events = log.filter(F.col("input_schema") == C.PREDICT_SCHEMA).select(
+        "ts",
+        "revision",
+        "environment",
+        F.col("prediction.delay_risk").alias("delay_risk"),
+        F.round(F.col("prediction.risk_score"), 4).alias("risk_score_4dp"),
+        event.alias("event"),
     )
-    return best.select(
-        "line_ts", "revision", "environment", "model_latency_ms", "delay_risk", "risk_score_4dp",
-        F.col("p.request_id").alias("request_id"), F.col("p.pred_ts").alias("pred_ts"),
-        F.col("p.risk_score").alias("risk_score"), F.col("p.request_latency_ms").alias("request_latency_ms"),
+    both = lines.unionByName(events, allowMissingColumns=True).withColumn("_day", utc_date(F.col("ts")))
+    # backwards in time, the latest event seen is the next one; of equal times, an event comes before a line
+    backwards = Window.partitionBy(*same, "_day").orderBy(F.desc("ts"), F.col("event").isNull(), F.desc("event"))
+    found = both.withColumn("_next", F.last("event", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    days = both.groupBy(*same, "_day").agg(F.min("event").alias("_first"))
+    later = Window.partitionBy(*same).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*same, "_day", F.last("_first", ignorenulls=True).over(later).alias("_later"))
+    paired = found.filter("event IS NULL").join(days, [*same, "_day"], "left").withColumn("p", F.coalesce("_next", "_later"))
+    return paired.select(
+        F.col("ts").alias("line_ts"), "revision", "environment", "model_latency_ms", "delay_risk", "risk_score_4dp",
+        "p.request_id", "p.pred_ts", "p.risk_score", "p.request_latency_ms",
+        seconds_between(F.col("p.pred_ts"), F.col("ts")).alias("wait_seconds"),
     )
 
 

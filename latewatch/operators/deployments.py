@@ -50,7 +50,7 @@ def configured_percent(splits: DataFrame, periods: DataFrame) -> DataFrame:
 
 def split_intervals(splits: DataFrame, registry: DataFrame) -> DataFrame:
     """Per (revision, environment) the interval [valid_from, valid_to) of each split row,
-    with its traffic percent and expected version label."""
+    with its traffic percent, expected version label and expected artifact."""
     s = distinct_splits(splits)
     w = Window.partitionBy("revision", "environment").orderBy("effective_from")
     s = s.withColumn("valid_to", F.lead("effective_from").over(w)).withColumnRenamed("effective_from", "valid_from")
@@ -64,9 +64,26 @@ def split_intervals(splits: DataFrame, registry: DataFrame) -> DataFrame:
         "valid_to",
         "traffic_percent",
         expected.alias("expected_version"),
+        F.col("artifact_uri").alias("expected_artifact"),
     )
 
 
+def serving_artifacts(splits: DataFrame) -> DataFrame:
+    """(served_from, served_until, serving_artifact): the artifact with most production traffic, change by change.
+
+    Of equal shares the one set last counts, then the one of the first revision by name. The
+    artifact is null while no revision has traffic, and the last one serves without an end.
+    """
+    rows = distinct_splits(splits).filter(F.col("environment") == "production")
+    times = rows.select(F.col("effective_from").alias("served_from")).distinct()
+    set_by_then = times.join(checked_small(rows), F.col("effective_from") <= F.col("served_from"))
+    latest = set_by_then.groupBy("served_from", "revision").agg(F.max_by(F.struct("artifact_uri", "traffic_percent", "effective_from"), "effective_from").alias("s"))
+    order = F.struct((-F.col("s.traffic_percent")).alias("p"), (-F.unix_micros("s.effective_from")).alias("t"), "revision")
+    chosen = latest.groupBy("served_from").agg(F.min_by("s.artifact_uri", F.when(F.col("s.traffic_percent") > 0, order)).alias("serving_artifact"))
+    until = F.lead("served_from").over(Window.orderBy("served_from"))  # a row for each deployment
+    return chosen.select("served_from", until.alias("served_until"), "serving_artifact")
+
+
 def in_force(log: DataFrame, intervals: DataFrame) -> DataFrame:
     """Left-join each log row to the split in force for its revision and environment at its ts."""
     cond = (

@@ -12,12 +12,13 @@ name, so a model's feature order never matters.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from math import prod
+from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.columns import sigmoid
@@ -102,26 +103,37 @@ def summed_tables(model: TreeModel, whole: int = WHOLE_MODEL, part: int = PART_O
     return tables
 
 
-def margin_sql(model: TreeModel) -> str:
-    """SQL text of the margin: the weighted sum of the leaves that a row reaches.
+def margin_expr(model: TreeModel) -> Column:
+    """The margin: the weighted sum of the leaves that a row reaches.
 
-    It is null for a row that lacks a feature which the trees test.
+    It is null for a row that lacks a feature which the trees test. The tables' entries are
+    scalar subqueries: tasks get them as values, and plans don't spell them out.
     """
+    spark = SparkSession.active()
 
-    def entry(cuts: Mapping[str, list[float]], values: np.ndarray) -> str:
+    def entry(cuts: Mapping[str, list[float]], values: np.ndarray) -> Column:
         place = "0"
         for feature, thresholds in cuts.items():
             name = "`" + feature.replace("`", "``") + "`"
             below = " + ".join(f"CAST({name} > {t!r}D AS INT)" for t in thresholds)
             place = f"({place}) * {len(thresholds) + 1} + {below}"
-        return f"CAST(split('{' '.join(map(repr, values.ravel().tolist()))}', ' ') AS ARRAY<DOUBLE>)[{place}]"
+        entries = spark.createDataFrame([(values.ravel().tolist(),)], "entries array<double>")
+        return F.get(entries.scalar(), F.expr(place))
 
-    return " + ".join(entry(*table) for table in summed_tables(model)) or "0.0D"
+    return reduce(add, (entry(*table) for table in summed_tables(model)))
 
 
 def risk_score_expr(model: TreeModel) -> Column:
     """Probability of delay: 1 / (1 + exp(-margin))."""
-    return sigmoid(F.expr(margin_sql(model)))
+    return sigmoid(margin_expr(model))
+
+
+def score_by_artifact(models: Iterable[TreeModel], artifact: Column) -> Column:
+    """Probability of delay under the model that `artifact` names in each row; null if it isn't one of `models`."""
+    score = F.lit(None).cast("double")
+    for model in models:
+        score = F.when(artifact == model.artifact_uri, risk_score_expr(model)).otherwise(score)
+    return score
 
 
 def predicted_class(score: Column) -> Column:

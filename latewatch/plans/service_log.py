@@ -134,6 +134,31 @@ def trace_in_loaded_log(spark: SparkSession, disputes: DataFrame, log: str, inde
     return traced(disputes, rows)
 
 
+def audit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request ids under which the log has a prediction but no scored order is stored, or the other way round.
+
+    All predictions without an id are one row. Ids compare exactly as written.
+    """
+    served = predictions(spark, data_dir).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_predictions"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    scored = read_table(spark, data_dir, "score_inputs").select(F.col("request_id").alias("_scored"))
+    both = served.join(scored, F.col("request_id") == F.col("_scored"), "full")
+    gap = (
+        F.when(F.col("n_predictions").isNull(), "no_event")
+        .when(F.col("request_id").isNull(), "no_id")
+        .when(F.col("_scored").isNull(), "no_inputs")
+    )
+    found = both.select(
+        F.coalesce("request_id", "_scored").alias("request_id"),
+        gap.alias("gap"),
+        F.coalesce("n_predictions", F.lit(0)).cast("bigint").alias("n_predictions"),
+        "first_ts",
+        "last_ts",
+    )
+    return found.filter("gap IS NOT NULL")
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency percentiles (p50, p95, p99), max and share over 1 s per model version and day."""
     p = predictions(spark, data_dir).filter(F.col("latency_ms").isNotNull()).withColumn("day", utc_date(F.col("ts")))

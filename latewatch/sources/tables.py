@@ -51,6 +51,10 @@ SCHEMAS: dict[str, str | T.StructType] = {
     "disputes": (
         "dispute_id bigint, request_id string, po_number string, opened_at timestamp, note string"
     ),
+    "score_inputs": (
+        "request_id string, artifact_uri string, order_qty bigint, lead_time_days double, "
+        "vendor_reliability_score double, days_until_due double, historical_delay_rate double, inventory_buffer_days double"
+    ),
     "model_registry": (
         "artifact_uri string, version string, trained_at timestamp, features array<string>, "
         "f1_score double, auc double"

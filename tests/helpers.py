@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["service_log", "order_requests", "purchase_orders", "disputes", "model_registry", "model_trees", "traffic_splits"]
+TABLES = ["service_log", "order_requests", "purchase_orders", "disputes", "score_inputs", "model_registry", "model_trees", "traffic_splits"]
 
 
 def duck(data_dir):

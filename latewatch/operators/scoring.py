@@ -106,7 +106,7 @@ def summed_tables(model: TreeModel, whole: int = WHOLE_MODEL, part: int = PART_O
 def margin_expr(model: TreeModel) -> Column:
     """The margin: the weighted sum of the leaves that a row reaches.
 
-    It is null for a row that lacks a feature which the trees test. The tables' entries are
+    It is null for a row that lacks a feature which the trees test, and for a model without trees. The tables' entries are
     scalar subqueries: tasks get them as values, and plans don't spell them out.
     """
     spark = SparkSession.active()
@@ -120,6 +120,8 @@ def margin_expr(model: TreeModel) -> Column:
         entries = spark.createDataFrame([(values.ravel().tolist(),)], "entries array<double>")
         return F.get(entries.scalar(), F.expr(place))
 
+    if not model.trees:
+        return F.lit(None).cast("double")
     return reduce(add, (entry(*table) for table in summed_tables(model)))
 
 
@@ -147,7 +149,12 @@ def confidence(score: Column) -> Column:
 
 
 def score(df: DataFrame, model: TreeModel, version_override: str | None = None) -> DataFrame:
-    """Append risk_score, delay_risk, confidence and model_version to rows holding the features."""
+    """Append risk_score, delay_risk, confidence and model_version to rows holding the features.
+
+    A model without trees scores no rows: the result is empty.
+    """
+    if not model.trees:
+        df = df.where(F.lit(False))
     needed = {n.feature for _, nodes in model.trees.values() for n in nodes.values() if n.feature}
     absent = sorted(needed - set(df.columns))
     if absent:

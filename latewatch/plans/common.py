@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.operators import orders as O
@@ -32,8 +34,15 @@ def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model(spark: SparkSession, data_dir: str, artifact_uri: str, required: bool = True) -> M.TreeModel | None:
-    """Load one stored model (metadata and trees) once for the job."""
-    return M.load_model(M.read_registry(spark, data_dir), M.read_trees(spark, data_dir), artifact_uri, required=required)
+    """Load one stored model (metadata and trees) once for the job.
+
+    With a broken model a job warns and scores nothing: it gets one without trees.
+    """
+    try:
+        return M.load_model(M.read_registry(spark, data_dir), M.read_trees(spark, data_dir), artifact_uri, required=required)
+    except M.BrokenModel as error:
+        warnings.warn(f"{error}; no rows are scored")
+        return M.TreeModel(artifact_uri, None, None, False)
 
 
 def servable_models(spark: SparkSession, data_dir: str) -> list[M.TreeModel]:

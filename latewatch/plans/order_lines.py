@@ -213,7 +213,7 @@ def shift_by_band(both: DataFrame) -> DataFrame:
     band = F.when(F.col("old") < 0.3, "low").when(F.col("old") < 0.7, "medium").when(F.col("old").isNotNull(), "high")
     delta = F.col("new") - F.col("old")
     old_c, new_c = S.predicted_class(F.col("old")), S.predicted_class(F.col("new"))
-    return both.withColumn("band", band).groupBy("band").agg(
+    return both.where("old IS NOT NULL AND new IS NOT NULL").withColumn("band", band).groupBy("band").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(delta).alias("mean_delta"),
         F.avg(F.abs(delta)).alias("mean_abs_delta"),
@@ -340,4 +340,4 @@ def canary_scoring(
         "po_line_id",
         F.when(is_canary, F.lit(candidate_label)).otherwise(F.lit(current_label)).alias("model_version"),
         score.alias("risk_score"),
-    ).withColumn("delay_risk", S.predicted_class(F.col("risk_score")))
+    ).where("risk_score IS NOT NULL").withColumn("delay_risk", S.predicted_class(F.col("risk_score")))

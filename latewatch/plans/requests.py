@@ -157,7 +157,7 @@ def select_features(spark: SparkSession, data_dir: str, artifact: str = common.A
 def risk_score(spark: SparkSession, data_dir: str, artifact: str = common.ARTIFACT_1_2) -> DataFrame:
     """Delay probability of each valid request under a stored model."""
     m = common.model(spark, data_dir, artifact)
-    return valid_requests(spark, data_dir).select("header_id", "received_at", S.risk_score_expr(m).alias("risk_score"))
+    return valid_requests(spark, data_dir).select("header_id", "received_at", S.risk_score_expr(m).alias("risk_score")).where("risk_score IS NOT NULL")
 
 
 def score_validated(validated: DataFrame, model: M.TreeModel | None, version_override: str | None = None) -> DataFrame:

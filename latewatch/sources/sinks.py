@@ -20,7 +20,8 @@ def read_if_exists(spark: SparkSession, path: str, schema=None, format: str = "p
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.options(**options).format(format).load(path)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        # the last one: a text table whose folder has no partitions yet
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE"):
             raise
         return None
 

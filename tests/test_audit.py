@@ -71,7 +71,9 @@ def test_a_cut_off_line_is_reported_and_the_others_stay(spark, events, tmp_path)
     assert [(str(r.event_date), r.batch, r.line[-2:]) for r in unreadable_lines(spark, log).collect()] == [("2026-03-01", "1", "IN")]
 
 
-def test_a_log_without_events_is_empty(spark, tmp_path):
+def test_a_log_without_events_is_empty(spark, events, tmp_path):
+    append_events(events.limit(0), str(tmp_path / "log"), 1)
+    assert read_events(spark, str(tmp_path / "log")).count() == 0
     assert read_events(spark, str(tmp_path / "none")).count() == 0
 
 

@@ -10,8 +10,9 @@ corpus and never with the square of a group:
 3. In each band the node that shares most bands with others is the centre; every node is
    compared with its most similar centre. That links a group of copies with one
    comparison for each member.
-4. Nodes that share a band but are still in different groups are compared with each other,
-   unless the packed bits, or the shingles that only one of them has, rule a link out.
+4. Nodes that share a band but are still in different groups are described by what sets them
+   apart from the band's centre. What two of them can have in common at most follows from
+   that, so only the few pairs that may still be similar enough are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.llm.bytes import Words, mix, slices
@@ -166,7 +167,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sets = stored(
         source.join(wanted, F.col("doc_id") == F.col("node"))
         .select("node", "set_key", "text")
-        .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>"),
+        .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>")
+        .dropDuplicates(["node"]),
         "shingle-sets",
     )
 
@@ -178,9 +180,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     likely = estimated_similarity("_x", "_y") >= percent / 100 - MARGIN
     weight = busy.groupBy("node").agg(F.sum("crowd").alias("weight"))
     centres = busy.join(weight, "node").groupBy("band").agg(F.max(F.struct("weight", (-F.col("node")).alias("least"))).alias("c"))
-    stars = busy.join(centres.select("band", (-F.col("c.least")).alias("b")), "band").where("node <> b")
+    centres = stored(centres.select("band", (-F.col("c.least")).alias("centre")), "centres")
+    stars = busy.join(centres, "band").where("node <> centre")
     nearest = (
-        with_bits(stars.select(F.col("node").alias("a"), "b").distinct())
+        with_bits(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
         .where(likely)
         .groupBy("a")
         .agg(F.max(F.struct(estimated_similarity("_x", "_y").alias("s"), "b")).alias("c"))
@@ -191,9 +194,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     placed = busy.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_bands = stored(placed.join(mixed.where("low <> high").select("band"), "band"), "open-bands")
-    more = _confirmed(_open_pairs(open_bands, sets, with_bits, likely, percent), sets, percent)
-    groups = connected_components(links.unionAll(more))
+    open_bands = placed.join(mixed.where("low <> high").select("band"), "band").join(centres, "band")
+    hubs = grouped.select(F.col("node").alias("centre"), F.col("component").alias("hub"))
+    spokes = open_bands.select("node", "component", "centre").distinct().join(hubs, "centre", "left")
+    around = stored(_compared_with_centres(spokes, sets, percent), "differences")
+    spoke_links = around.where("linked and node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    more = _confirmed(_open_pairs(around, percent), sets, percent)
+    groups = connected_components(links.unionAll(spoke_links).unionAll(more))
 
     labelled = signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").join(groups, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
@@ -202,33 +209,48 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     )
 
 
-def _open_pairs(bands: DataFrame, sets: DataFrame, with_bits, likely: Column, percent: int) -> DataFrame:
-    """Pairs that share a band but no component yet, unless a link between them is ruled out.
+def _compared_with_centres(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each node and centre: how many shingles both have, and those that only the node has.
 
-    A shingle that a single node here has can't be common to a pair. In each band the pairs
-    within its largest component need no look; the others are joined with the whole band.
+    `linked` tells whether they are similar enough; the node then counts to the centre's component.
     """
-    nodes = bands.select("node").distinct()
-    own = sets.join(nodes, "node")
-    private = (
-        own.select("node", F.explode("shingles").alias("s"))
-        .groupBy("s")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
-        .where("n = 1")
-        .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("private"))
+    own = sets.select("node", "shingles")
+    other = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("_c"))
+    compared = spokes.join(own, "node").join(other, "centre").withColumn("outer", F.array_except("shingles", "_c"))
+    size = F.size("shingles")
+    inner = size - F.size("outer")
+    linked = 100 * inner >= percent * (size + F.size("_c") - inner)
+    component = F.when(linked, F.coalesce("hub", "centre")).otherwise(F.col("component"))
+    return compared.select(
+        "node", "centre", component.alias("component"), linked.alias("linked"), size.alias("size"), inner.alias("inner"), "outer"
     )
-    sizes = own.select("node", F.size("shingles").alias("size")).join(private, "node", "left")
-    known = bands.join(sizes.select("node", "size", (F.col("size") - F.coalesce("private", F.lit(0))).alias("shareable")), "node")
-    # a node that shares too little with anyone has no links left to find
-    known = stored(known.where(100 * F.col("shareable") >= percent * F.col("size")), "open-nodes")
-    largest = (
-        known.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", "count").alias("main"))
-    )
-    rest = known.join(largest, "band").where("component <> main")
-    left = rest.select("band", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "shareable")])
-    most = F.least("shareable_a", "shareable")
-    possible = 100 * most >= percent * (F.col("size_a") + F.col("size") - most)
-    pairs = left.join(known, "band").where((F.col("component_a") != F.col("component")) & possible)
-    pairs = pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
-    return with_bits(pairs).where(likely).select("a", "b")
+
+
+def _open_pairs(around: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components around one centre that may be similar enough.
+
+    Each node's shingles outside the centre are put in order, rarest first. Let s be the first
+    one that two nodes share. They have in common at most the lesser of their `inner` counts, and
+    outside the centre at most the lesser of what is left of their lists from s on (`rest`). If
+    that is too little for a link, s doesn't pair them. An entry at the end of each list, with
+    no rest, pairs nodes that share nothing outside the centre.
+    """
+    outer = around.select("node", "centre", "component", "size", "inner", F.explode("outer").alias("shingle"))
+    held = outer.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("holders"))
+    rarest_last = Window.partitionBy("centre", "node").orderBy(F.desc("holders"), "shingle")
+    listed = outer.join(held, ["centre", "shingle"]).withColumn("rest", F.row_number().over(rarest_last)).where("holders > 1")
+    columns = ["centre", "shingle", "node", "component", "size", "inner", "rest"]
+    ends = around.withColumns({"shingle": F.lit(0).cast("long"), "rest": F.lit(0)})
+    entries = listed.select(columns).unionAll(ends.select(columns))
+    # a partner has at least `percent` of the node's size
+    entries = stored(entries.where(100 * (F.col("inner") + F.col("rest")) >= percent * F.col("size")), "shared-differences")
+
+    # pairs within the largest component at a shingle need no look
+    counted = entries.groupBy("centre", "shingle", "component").count()
+    largest = counted.groupBy("centre", "shingle").agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("components"))
+    few = entries.join(largest.where("components > 1"), ["centre", "shingle"]).where("component <> main")
+    left = few.select("centre", "shingle", *[F.col(c).alias(f"{c}_a") for c in columns[2:]])
+    common = F.least("inner_a", "inner") + F.least("rest_a", "rest")
+    possible = (100 + percent) * common >= percent * (F.col("size_a") + F.col("size"))
+    pairs = left.join(entries, ["centre", "shingle"]).where((F.col("component_a") != F.col("component")) & possible)
+    return pairs.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()

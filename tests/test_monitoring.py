@@ -84,6 +84,30 @@ def test_contributions_are_averages_over_all_orders(spark, sf0001):
     assert explained.count() == 6 * lines.count()
 
 
+def test_explained_scores_are_summed_without_sorting(spark, tmp_path):
+    def write(name, rows):
+        schema = schema_of(name)
+        spark.createDataFrame([tuple(r.get(n) for n in schema.names) for r in rows], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    model, at = {"artifact_uri": common.ARTIFACT_1_1}, dt.datetime(2026, 1, 1)
+    # one tree: 4 if both features are high, else 0
+    tree = [(0, "order_qty", 10.0, 1, 2, None), (1, None, None, None, None, 0.0), (2, "lead_time_days", 5.0, 3, 4, None), (3, None, None, None, None, 0.0), (4, None, None, None, None, 4.0)]
+    names = ("node_id", "feature", "threshold", "left_id", "right_id", "leaf_value")
+    write("model_registry", [model | {"version": "1.1.0", "trained_at": at, "features": list(C.FIELDS)}])
+    write("model_trees", [model | {"tree_id": 0, "tree_weight": 1.0} | dict(zip(names, node)) for node in tree])
+    same = {f: max(C.LOWER_BOUNDS[f], 0) for f in C.FIELDS}
+    same = {f: int(v) if f == C.INT_FIELD else float(v) for f, v in same.items()}
+    lines = [same | {"order_qty": q, "lead_time_days": d} for q, d in ((1, 1.0), (1, 1.0), (1, 1.0), (20, 1.0), (20, 9.0))]
+    write("purchase_orders", [v | {"po_line_id": i, "change_type": "I", "created_at": at, "updated_at": at} for i, v in enumerate(lines)])
+
+    explained = monitoring.explain_scores(spark, str(tmp_path))
+    got = {(r.po_line_id, r.feature): (r.value, r.contribution) for r in explained.collect()}
+    want = {(i, f): (float(v[f]), 2.0 if i == 4 and f in ("order_qty", "lead_time_days") else 0.0) for i, v in enumerate(lines) for f in C.FIELDS}
+    assert got == {k: pytest.approx(v) for k, v in want.items()}
+    # the 64 mixtures of each line would all be sorted
+    assert "Sort" not in explained._jdf.queryExecution().executedPlan().toString()
+
+
 def test_calibrated_probabilities_rise_and_keep_the_mean(spark, sf001):
     rows = monitoring.calibrate_scores(spark, sf001).join(common.current_lines(spark, sf001).select("po_line_id", "delay_risk"), "po_line_id")
     rows = sorted(rows.collect(), key=lambda r: r.risk_score)
